@@ -69,15 +69,16 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """Add ``name``: ``value`` of the key's previous row by ``order`` (NULL for the first)."""
     keys = list(keys)
     d = df.withColumn(_B, bucket).withColumn("_ord_v", value)
-    order_struct = F.struct(*order)
-    last = (d.groupBy(*keys, _B)
-            .agg(F.max_by("_ord_v", order_struct).alias("_ord_last")))
-    prev_bucket = Window.partitionBy(*keys).orderBy(_B)
-    last = last.select(*keys, _B, F.lag("_ord_last").over(prev_bucket).alias("_ord_prev_bucket"))
     inside = Window.partitionBy(*keys, _B).orderBy(*order)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     d = (d.withColumn("_ord_lag", F.lag("_ord_v").over(inside))
-          .withColumn("_ord_first", F.row_number().over(inside) == 1))
-    d = _join_back(d, last, keys + [_B])
+          .withColumn("_ord_first", F.row_number().over(inside) == 1)
+          .withColumn("_ord_blast", F.last("_ord_v").over(whole)))
+    # Every row of a bucket carries the bucket's last value, so max() just picks it.
+    last = d.groupBy(*keys, _B).agg(F.max("_ord_blast").alias("_ord_blast"))
+    prev_bucket = Window.partitionBy(*keys).orderBy(_B)
+    last = last.select(*keys, _B, F.lag("_ord_blast").over(prev_bucket).alias("_ord_prev_bucket"))
+    d = _join_back(d.drop("_ord_blast"), last, keys + [_B])
     return (d.withColumn(name, F.when(F.col("_ord_first"), F.col("_ord_prev_bucket")).otherwise(F.col("_ord_lag")))
              .drop("_ord_lag", "_ord_first", "_ord_prev_bucket", "_ord_v", _B))
 
@@ -96,6 +97,25 @@ def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], valu
     return d.withColumn(name, F.greatest("_ord_in", "_ord_prev")).drop("_ord_in", "_ord_prev", "_ord_v", _B)
 
 
+def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, bucket: Column,
+                name: str, inclusive: bool = False) -> DataFrame:
+    """Add ``name``: the latest non-NULL ``value`` among the key's rows before this one
+    (or up to and including it with ``inclusive``); an as-of lookup along ``order``."""
+    keys = list(keys)
+    d = df.withColumn(_B, bucket).withColumn("_ord_v", value)
+    inside = Window.partitionBy(*keys, _B).orderBy(*order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = (d.withColumn("_ord_in", F.last("_ord_v", ignorenulls=True).over(upto))
+          .withColumn("_ord_blast", F.last("_ord_v", ignorenulls=True).over(whole)))
+    # Every row of a bucket carries the bucket's last non-NULL value, so max() just picks it.
+    per_bucket = d.groupBy(*keys, _B).agg(F.max("_ord_blast").alias("_ord_blast"))
+    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, _B, F.last("_ord_blast", ignorenulls=True).over(before).alias("_ord_prev"))
+    d = _join_back(d.drop("_ord_blast"), offsets, keys + [_B])
+    return d.withColumn(name, F.coalesce("_ord_in", "_ord_prev")).drop("_ord_in", "_ord_prev", "_ord_v", _B)
+
+
 def minute_bucket(ts: Column | str) -> Column:
     """Zone-free minute of a wall time; NULL times fall in the last bucket."""
     return F.coalesce(epoch_minutes(ts), F.lit(LAST_BUCKET))

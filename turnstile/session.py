@@ -66,5 +66,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder (reliable, not local)."""
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as Parquet under the shared output folder and read it back.
+
+    Unlike ``checkpoint()``, whose result keeps the size estimate of the plan it
+    replaced, a file scan reports the real size, so iterative jobs do not compound
+    estimates round after round; and a lost executor recomputes from these files.
+    """
+    path = f"{output_root(df.sparkSession)}/_stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
