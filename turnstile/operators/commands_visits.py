@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from turnstile.functions.ordering import LAST_BUCKET, last_before, minute_bucket, prefix_sum, previous_value
 from turnstile.sources import commands as C
 
-SEQ = [F.col("ts"), F.col("request_id")]
+
+def seq() -> list:
+    """Command order: (ts, request_id)."""
+    return [F.col("ts"), F.col("request_id")]
 
 
 def visit_commands(request_log: DataFrame, users: DataFrame) -> DataFrame:
@@ -48,8 +51,8 @@ def build_visits(commands: DataFrame, attendance: DataFrame) -> DataFrame:
               .groupBy(F.col("member_id").alias("user_id")).agg(F.count(F.lit(1)).alias("_n_open")))
     a = auth.join(n_open, "user_id", "left").withColumn("_n_open", F.coalesce("_n_open", F.lit(0)))
     bucket = minute_bucket("ts")
-    a = prefix_sum(a, ["user_id"], SEQ, (F.col("kind") == "out").cast("long"), bucket, "_outs_upto")
-    a = previous_value(a, ["user_id"], SEQ, F.col("kind"), bucket, "_prev_kind")
+    a = prefix_sum(a, ["user_id"], seq(), (F.col("kind") == "out").cast("long"), bucket, "_outs_upto")
+    a = previous_value(a, ["user_id"], seq(), F.col("kind"), bucket, "_prev_kind")
     outs_before = F.col("_outs_upto") - (F.col("kind") == "out").cast("long")
     draining = outs_before < F.col("_n_open")
     accepted = F.when(draining, F.col("kind") == "out").otherwise(F.col("kind") != F.coalesce("_prev_kind", F.lit("out")))
@@ -82,5 +85,5 @@ def apply_visits(attendance: DataFrame, outcomes: DataFrame) -> DataFrame:
     opened = outcomes.where(F.col("outcome") == "checked_in").select(
         "request_id", "ts", F.col("user_id").alias("member_id"), F.col("ts").alias("check_in_time"),
         F.col("closed_at").alias("check_out_time"))
-    opened = with_new_ids(opened, attendance, SEQ, minute_bucket("ts"))
+    opened = with_new_ids(opened, attendance, seq(), minute_bucket("ts"))
     return kept.unionByName(opened.select("id", "member_id", "check_in_time", "check_out_time"))

@@ -65,7 +65,7 @@ def schedule_classes(spark: SparkSession, folder: str) -> DataFrame:
     c = Club(spark, folder)
     run, out = _outcomes(spark, "schedule_classes", cls.schedule_classes(c.request_log, c.classes, c.users))
     from turnstile.operators.loads import with_new_ids
-    created = with_new_ids(out.where(F.col("outcome") == "created"), c.classes, cls.SEQ,
+    created = with_new_ids(out.where(F.col("outcome") == "created"), c.classes, cls.seq(),
                            F.to_date("ts"))
     added = created.select("id", "class_name", "description", "trainer_id", "schedule_time", "capacity",
                            F.col("ts").alias("created_at"))
