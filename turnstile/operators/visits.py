@@ -151,6 +151,10 @@ SELECT date, count(DISTINCT member_id) AS unique_visits, count(*) AS total_visit
 FROM v GROUP BY date
 """
 
+# The same report over every day, as the streaming version keeps it.
+DAILY_ATTENDANCE_ALL_DAYS_SQL = DAILY_ATTENDANCE_SQL.replace(
+    " AND CAST(check_in_time AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'", "")
+
 ATTENDANCE_HISTORY_SQL = """
 WITH v AS (
   SELECT id, member_id, check_in_time, check_out_time,
