@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.operators import billing, classes, memberships, overview, profiles, quality, visits
+from turnstile.operators import billing, classes, equipment, memberships, overview, profiles, quality, visits
 from turnstile.sources.tables import Club
 
 
@@ -192,3 +192,8 @@ def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return quality.request_log_ingest(Club(spark, folder).request_log)
+
+
+def equipment_report_feed(spark: SparkSession, folder: str) -> DataFrame:
+    c = Club(spark, folder)
+    return equipment.equipment_report_feed(c.equipment_reports, c.users)
