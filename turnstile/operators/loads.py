@@ -227,3 +227,85 @@ def login_expiry_sweep(users: DataFrame, request_log: DataFrame) -> tuple[DataFr
              .withColumn("role", F.when(F.col("_demote"), F.lit("non_member")).otherwise(F.col("role")))
              .drop("_demote"))
     return table, first
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the default parameters.
+# E-mail and class-name matching ignores case and accents; DuckDB's lower(strip_accents())
+# stands in for the collation.
+EXPIRE_MEMBERS_SQL = """
+SELECT id, membership_expiry FROM users
+WHERE role = 'member' AND membership_expiry < TIMESTAMP '2024-11-20 12:00:00'
+"""
+
+BACKFILL_ATTENDANCE_SQL = """
+WITH c AS (SELECT u.id AS member_id, TIMESTAMP '2024-11-20 04:00:00' - to_days(CAST(t.d AS INTEGER)) AS check_in_time
+           FROM users u, range(5) t(d) WHERE u.role = 'member')
+SELECT member_id, check_in_time, check_in_time + INTERVAL 2 HOUR AS check_out_time FROM c
+WHERE NOT EXISTS (SELECT 1 FROM attendance a WHERE a.member_id = c.member_id
+                  AND CAST(a.check_in_time AS DATE) = CAST(c.check_in_time AS DATE))
+"""
+
+CHARGE_ONCE_PER_DAY_SQL = """
+SELECT u.id AS user_id, pm.id AS payment_method_id, CAST(50.00 AS DECIMAL(10,2)) AS amount, 'Completed' AS status
+FROM users u JOIN payment_methods pm ON pm.user_id = u.id
+WHERE u.role = 'member'
+  AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.user_id = u.id AND CAST(p.transaction_date AS DATE) = DATE '2024-11-20')
+"""
+
+ENSURE_MEMBER_DEFAULTS_SQL = """
+SELECT u.id AS member_id, 'memberships' AS table_name FROM users u
+WHERE u.role = 'member' AND NOT EXISTS (SELECT 1 FROM memberships m WHERE m.member_id = u.id)
+UNION ALL
+SELECT u.id AS member_id, 'payment_methods' AS table_name FROM users u
+WHERE u.role = 'member' AND NOT EXISTS (SELECT 1 FROM payment_methods p WHERE p.user_id = u.id)
+"""
+
+RECURRING_SCHEDULE_SQL = """
+WITH t(class_name, offset_time) AS (VALUES ('Morning Yoga', INTERVAL 8 HOUR), ('Afternoon HIIT', INTERVAL 14 HOUR),
+                                  ('Evening Cardio', INTERVAL 18 HOUR)),
+d AS (SELECT CAST(x AS TIMESTAMP) AS d FROM generate_series(DATE '2024-11-20', DATE '2024-12-19', INTERVAL 1 DAY) g(x)),
+c AS (SELECT t.class_name, d.d + t.offset_time AS schedule_time FROM t, d)
+SELECT c.class_name, c.schedule_time, (SELECT min(id) FROM users WHERE role = 'trainer') AS trainer_id,
+       CAST(20 AS INTEGER) AS capacity
+FROM c WHERE NOT EXISTS (SELECT 1 FROM classes s WHERE s.schedule_time = c.schedule_time
+                         AND lower(strip_accents(s.class_name)) = lower(strip_accents(c.class_name)))
+"""
+
+APPEND_WITH_NEW_IDS_SQL = """
+WITH c AS (SELECT DISTINCT ON (request_id) * FROM request_log WHERE route = 'POST /api/report'),
+o AS (SELECT * FROM c WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT')
+SELECT request_id, (SELECT coalesce(max(id), 0) FROM equipment_reports) + row_number() OVER (ORDER BY ts, request_id) AS id,
+       user_id, ts AS reported_at
+FROM o
+"""
+
+LOGIN_EXPIRY_SWEEP_SQL = """
+WITH l AS (SELECT DISTINCT ON (request_id) * FROM request_log WHERE route = 'POST /api/auth/login'),
+e AS (SELECT request_id, ts, json_extract_string(body, '$.email') AS email FROM l
+      WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.email') = 'VARCHAR'),
+h AS (SELECT u.id, u.membership_expiry, e.ts, e.request_id,
+             row_number() OVER (PARTITION BY u.id ORDER BY e.ts, e.request_id) AS r
+      FROM users u JOIN e ON lower(strip_accents(u.email)) = lower(strip_accents(e.email))
+      WHERE u.role = 'member' AND u.membership_expiry IS NOT NULL AND e.ts > u.membership_expiry)
+SELECT id, membership_expiry, ts AS demoted_at, request_id FROM h WHERE r = 1
+"""
+
+EXPORT_REPORT_JSON_SQL = """
+SELECT p.id, p.user_id, CAST(p.amount AS DOUBLE) AS amount, p.status,
+       strftime(p.transaction_date, '%Y-%m-%d') AS transaction_date, c.card_last4, c.card_holder_name
+FROM payments p LEFT JOIN payment_methods c ON c.id = p.payment_method_id
+"""
+
+
+def _load_report_sql(name: str) -> str:
+    return f"""
+SELECT '{name}' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_read,
+       CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS rows_duplicate,
+       count(*) FILTER (WHERE id IS NULL OR v > 1) AS rows_quarantined,
+       count(*) FILTER (WHERE id IS NOT NULL AND v = 1) AS rows_kept
+FROM (SELECT *, count(*) OVER (PARTITION BY id) AS v FROM (SELECT *, count(*) AS n FROM {name} GROUP BY ALL))"""
+
+
+CLUB_TABLES_LOAD_SQL = "\nUNION ALL".join(_load_report_sql(n) for n in (
+    "users", "membership_types", "memberships", "payment_methods", "payments", "classes", "class_bookings",
+    "attendance", "equipment_reports"))
