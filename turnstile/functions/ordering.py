@@ -15,7 +15,6 @@ satisfies that.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,35 +22,38 @@ from pyspark.sql import functions as F
 from turnstile.functions.time import epoch_minutes
 
 _B = "_ord_bucket"
+_K = "_ord_key"
 # A bucket after every real one, for rows whose ordering value is NULL and sorts last.
 LAST_BUCKET = 1 << 60
 
 
-def _keys_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+def _keyed(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    # One struct column holds the key: a struct is never NULL, so equi-joins on it keep
+    # rows whose key fields are NULL, and every step partitions on the same two columns.
+    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    return df.withColumn(_K, key).withColumn(_B, bucket)
 
 
-def _join_back(df: DataFrame, summary: DataFrame, cols: Sequence[str]) -> DataFrame:
-    # Null-safe equality keeps rows whose key is NULL; the summary's copies of the
-    # key columns are dropped after the join.
-    renamed = summary.select(*[F.col(c).alias(f"_s_{c}") for c in cols],
-                             *[c for c in summary.columns if c not in cols])
-    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(renamed[f"_s_{c}"]) for c in cols])
-    return df.join(renamed, cond, "left").drop(*[f"_s_{c}" for c in cols])
+def _inside(order: Sequence[Column]) -> Window:
+    return Window.partitionBy(_K, _B).orderBy(*order)
+
+
+def _attach(d: DataFrame, per_bucket: DataFrame) -> DataFrame:
+    """Join per-bucket values back to the rows; the rows keep the partitioning of their window."""
+    return d.join(per_bucket, [_K, _B], "left")
 
 
 def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column,
                bucket: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and including this one."""
-    keys = list(keys)
-    d = df.withColumn(_B, bucket).withColumn("_ord_v", F.coalesce(value.cast("long"), F.lit(0)))
-    per_bucket = d.groupBy(*keys, _B).agg(F.sum("_ord_v").alias("_ord_n"))
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, _B, F.coalesce(F.sum("_ord_n").over(before), F.lit(0)).alias("_ord_off"))
-    inside = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_ord_in", F.sum("_ord_v").over(inside))
-    d = _join_back(d, offsets, keys + [_B])
-    return d.withColumn(name, F.col("_ord_in") + F.col("_ord_off")).drop("_ord_in", "_ord_off", "_ord_v", _B)
+    keyed = _keyed(df, keys, bucket).withColumn("_ord_v", F.coalesce(value.cast("long"), F.lit(0)))
+    # Bucket totals aggregate map-side from the input, so only one row per bucket travels.
+    per_bucket = keyed.groupBy(_K, _B).agg(F.sum("_ord_v").alias("_ord_tot"))
+    d = keyed.withColumn("_ord_in", F.sum("_ord_v").over(_inside(order).rowsBetween(Window.unboundedPreceding, 0)))
+    before = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(_K, _B, F.coalesce(F.sum("_ord_tot").over(before), F.lit(0)).alias("_ord_off"))
+    d = _attach(d, offsets)
+    return d.withColumn(name, F.col("_ord_in") + F.col("_ord_off")).drop("_ord_in", "_ord_off", "_ord_v", _B, _K)
 
 
 def rank_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
@@ -67,53 +69,49 @@ def rank_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column,
                    bucket: Column, name: str) -> DataFrame:
     """Add ``name``: ``value`` of the key's previous row by ``order`` (NULL for the first)."""
-    keys = list(keys)
-    d = df.withColumn(_B, bucket).withColumn("_ord_v", value)
-    inside = Window.partitionBy(*keys, _B).orderBy(*order)
-    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    d = (d.withColumn("_ord_lag", F.lag("_ord_v").over(inside))
-          .withColumn("_ord_first", F.row_number().over(inside) == 1)
+    d = _keyed(df, keys, bucket).withColumn("_ord_v", value)
+    w = _inside(order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = (d.withColumn("_ord_lag", F.lag("_ord_v").over(w))
+          .withColumn("_ord_first", F.row_number().over(w) == 1)
           .withColumn("_ord_blast", F.last("_ord_v").over(whole)))
     # Every row of a bucket carries the bucket's last value, so max() just picks it.
-    last = d.groupBy(*keys, _B).agg(F.max("_ord_blast").alias("_ord_blast"))
-    prev_bucket = Window.partitionBy(*keys).orderBy(_B)
-    last = last.select(*keys, _B, F.lag("_ord_blast").over(prev_bucket).alias("_ord_prev_bucket"))
-    d = _join_back(d.drop("_ord_blast"), last, keys + [_B])
+    last = d.groupBy(_K, _B).agg(F.max("_ord_blast").alias("_ord_blast"))
+    prev_bucket = Window.partitionBy(_K).orderBy(_B)
+    last = last.select(_K, _B, F.lag("_ord_blast").over(prev_bucket).alias("_ord_prev_bucket"))
+    d = _attach(d.drop("_ord_blast"), last)
     return (d.withColumn(name, F.when(F.col("_ord_first"), F.col("_ord_prev_bucket")).otherwise(F.col("_ord_lag")))
-             .drop("_ord_lag", "_ord_first", "_ord_prev_bucket", "_ord_v", _B))
+             .drop("_ord_lag", "_ord_first", "_ord_prev_bucket", "_ord_v", _B, _K))
 
 
 def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column,
                bucket: Column, name: str) -> DataFrame:
     """Add ``name``: the largest ``value`` among the key's rows strictly before this one."""
-    keys = list(keys)
-    d = df.withColumn(_B, bucket).withColumn("_ord_v", value)
-    per_bucket = d.groupBy(*keys, _B).agg(F.max("_ord_v").alias("_ord_m"))
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, _B, F.max("_ord_m").over(before).alias("_ord_prev"))
-    inside = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_ord_in", F.max("_ord_v").over(inside))
-    d = _join_back(d, offsets, keys + [_B])
-    return d.withColumn(name, F.greatest("_ord_in", "_ord_prev")).drop("_ord_in", "_ord_prev", "_ord_v", _B)
+    keyed = _keyed(df, keys, bucket).withColumn("_ord_v", value)
+    per_bucket = keyed.groupBy(_K, _B).agg(F.max("_ord_v").alias("_ord_tot"))
+    d = keyed.withColumn("_ord_in", F.max("_ord_v").over(_inside(order).rowsBetween(Window.unboundedPreceding, -1)))
+    before = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(_K, _B, F.max("_ord_tot").over(before).alias("_ord_prev"))
+    d = _attach(d, offsets)
+    return d.withColumn(name, F.greatest("_ord_in", "_ord_prev")).drop("_ord_in", "_ord_prev", "_ord_v", _B, _K)
 
 
 def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, bucket: Column,
                 name: str, inclusive: bool = False) -> DataFrame:
     """Add ``name``: the latest non-NULL ``value`` among the key's rows before this one
     (or up to and including it with ``inclusive``); an as-of lookup along ``order``."""
-    keys = list(keys)
-    d = df.withColumn(_B, bucket).withColumn("_ord_v", value)
-    inside = Window.partitionBy(*keys, _B).orderBy(*order)
-    upto = inside.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = _keyed(df, keys, bucket).withColumn("_ord_v", value)
+    w = _inside(order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     d = (d.withColumn("_ord_in", F.last("_ord_v", ignorenulls=True).over(upto))
           .withColumn("_ord_blast", F.last("_ord_v", ignorenulls=True).over(whole)))
     # Every row of a bucket carries the bucket's last non-NULL value, so max() just picks it.
-    per_bucket = d.groupBy(*keys, _B).agg(F.max("_ord_blast").alias("_ord_blast"))
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, _B, F.last("_ord_blast", ignorenulls=True).over(before).alias("_ord_prev"))
-    d = _join_back(d.drop("_ord_blast"), offsets, keys + [_B])
-    return d.withColumn(name, F.coalesce("_ord_in", "_ord_prev")).drop("_ord_in", "_ord_prev", "_ord_v", _B)
+    per_bucket = d.groupBy(_K, _B).agg(F.max("_ord_blast").alias("_ord_blast"))
+    before = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(_K, _B, F.last("_ord_blast", ignorenulls=True).over(before).alias("_ord_prev"))
+    d = _attach(d.drop("_ord_blast"), offsets)
+    return d.withColumn(name, F.coalesce("_ord_in", "_ord_prev")).drop("_ord_in", "_ord_prev", "_ord_v", _B, _K)
 
 
 def minute_bucket(ts: Column | str) -> Column:
