@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.ordering import LAST_BUCKET, last_before, minute_bucket, prefix_sum, previous_value
+from turnstile.session import cut_lineage
 from turnstile.sources import commands as C
 
 
@@ -46,13 +47,14 @@ def build_visits(commands: DataFrame, attendance: DataFrame) -> DataFrame:
     and ``closed_at`` (for an accepted check-in, the time of the check-out that closes
     the visit it opens, or NULL while it stays open).
     """
+    commands = cut_lineage(commands)
     auth = commands.where("caller_known")
     n_open = (attendance.where(F.col("check_out_time").isNull())
               .groupBy(F.col("member_id").alias("user_id")).agg(F.count(F.lit(1)).alias("_n_open")))
     a = auth.join(n_open, "user_id", "left").withColumn("_n_open", F.coalesce("_n_open", F.lit(0)))
     bucket = minute_bucket("ts")
-    a = prefix_sum(a, ["user_id"], seq(), (F.col("kind") == "out").cast("long"), bucket, "_outs_upto")
-    a = previous_value(a, ["user_id"], seq(), F.col("kind"), bucket, "_prev_kind")
+    a = cut_lineage(prefix_sum(a, ["user_id"], seq(), (F.col("kind") == "out").cast("long"), bucket, "_outs_upto"))
+    a = cut_lineage(previous_value(a, ["user_id"], seq(), F.col("kind"), bucket, "_prev_kind"))
     outs_before = F.col("_outs_upto") - (F.col("kind") == "out").cast("long")
     draining = outs_before < F.col("_n_open")
     accepted = F.when(draining, F.col("kind") == "out").otherwise(F.col("kind") != F.coalesce("_prev_kind", F.lit("out")))
