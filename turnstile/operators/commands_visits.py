@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.functions.ordering import LAST_BUCKET, last_before, minute_bucket, prefix_sum, previous_value
+from turnstile.functions.ordering import minute_bucket
 from turnstile.session import cut_lineage
 from turnstile.sources import commands as C
 
@@ -39,6 +39,37 @@ def open_visits_ranked(attendance: DataFrame) -> DataFrame:
     return opened.select("member_id", "id", F.row_number().over(w).alias("open_rank"))
 
 
+def sequence_context(auth: DataFrame) -> DataFrame:
+    """Per command, within its member's commands in (ts, request_id) order: ``_outs_upto``
+    (check-outs so far, this one included), ``_prev_kind`` (kind of the previous command)
+    and ``_next_out`` (time of the next check-out).
+
+    One window pass inside (member, minute) buckets, plus one row per bucket that carries
+    the bucket's check-out count, last kind and first check-out across buckets.
+    """
+    keyed = auth.withColumn("_b", minute_bucket("ts")).withColumn("_out", (F.col("kind") == "out").cast("long"))
+    w = Window.partitionBy("user_id", "_b").orderBy("ts", "request_id")
+    out_ts = F.when(F.col("kind") == "out", F.col("ts"))
+    rows = (keyed.withColumn("_outs_in", F.sum("_out").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_lag_in", F.lag("kind").over(w))
+            .withColumn("_next_in", F.first(out_ts, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))))
+    buckets = (keyed.groupBy("user_id", "_b")
+               .agg(F.sum("_out").alias("_outs"),
+                    F.max(F.struct("ts", "request_id", "kind")).alias("_last"),
+                    F.min(F.when(F.col("kind") == "out", F.col("ts"))).alias("_first_out")))
+    across = Window.partitionBy("user_id").orderBy("_b")
+    buckets = buckets.select(
+        "user_id", "_b",
+        F.coalesce(F.sum("_outs").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_outs_off"),
+        F.lag("_last").over(across)["kind"].alias("_lag_bucket"),
+        F.first("_first_out", ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_next_bucket"))
+    j = rows.join(buckets, ["user_id", "_b"], "left")
+    return (j.withColumn("_outs_upto", F.col("_outs_in") + F.col("_outs_off"))
+             .withColumn("_prev_kind", F.coalesce("_lag_in", "_lag_bucket"))
+             .withColumn("_next_out", F.coalesce("_next_in", "_next_bucket"))
+             .drop("_b", "_out", "_outs_in", "_lag_in", "_next_in", "_outs_off", "_lag_bucket", "_next_bucket"))
+
+
 def build_visits(commands: DataFrame, attendance: DataFrame) -> DataFrame:
     """Outcome of every command, applied per member in (ts, request_id) order on stored attendance.
 
@@ -51,18 +82,11 @@ def build_visits(commands: DataFrame, attendance: DataFrame) -> DataFrame:
     auth = commands.where("caller_known")
     n_open = (attendance.where(F.col("check_out_time").isNull())
               .groupBy(F.col("member_id").alias("user_id")).agg(F.count(F.lit(1)).alias("_n_open")))
-    a = auth.join(n_open, "user_id", "left").withColumn("_n_open", F.coalesce("_n_open", F.lit(0)))
-    bucket = minute_bucket("ts")
-    a = cut_lineage(prefix_sum(a, ["user_id"], seq(), (F.col("kind") == "out").cast("long"), bucket, "_outs_upto"))
-    a = cut_lineage(previous_value(a, ["user_id"], seq(), F.col("kind"), bucket, "_prev_kind"))
+    a = sequence_context(auth).join(n_open, "user_id", "left").withColumn("_n_open", F.coalesce("_n_open", F.lit(0)))
     outs_before = F.col("_outs_upto") - (F.col("kind") == "out").cast("long")
     draining = outs_before < F.col("_n_open")
     accepted = F.when(draining, F.col("kind") == "out").otherwise(F.col("kind") != F.coalesce("_prev_kind", F.lit("out")))
     a = a.withColumn("_accepted", accepted).withColumn("_draining", draining)
-    # For an accepted check-in: the first later check-out of the member closes its visit.
-    reverse_bucket = F.when(F.col("ts").isNull(), F.lit(-LAST_BUCKET)).otherwise(-minute_bucket("ts"))
-    a = last_before(a, ["user_id"], [F.col("ts").desc(), F.col("request_id").desc()],
-                    F.when(F.col("kind") == "out", F.col("ts")), reverse_bucket, "_next_out")
     outcome = (F.when(F.col("kind") == "in", F.when(F.col("_accepted"), "checked_in").otherwise("already_checked_in"))
                .otherwise(F.when(F.col("_accepted"), "checked_out").otherwise("not_checked_in")))
     ranked = open_visits_ranked(attendance).select(F.col("member_id").alias("user_id"),
