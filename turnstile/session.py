@@ -4,12 +4,14 @@ Jobs that write snapshots or cut lineage put their files under one shared
 folder. It is read from the session, never invented on a machine-local path:
 
 * ``spark.turnstile.outputDir`` when set, else
-* ``<spark.checkpoint.dir>/turnstile`` (the cluster's shared checkpoint folder).
+* ``<spark.checkpoint.dir>/turnstile`` (the cluster's shared checkpoint folder), else,
+  only for a single-machine (``local``) session, a temporary folder of its own.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,11 +54,15 @@ def output_root(spark: SparkSession) -> str:
     if explicit:
         return explicit.rstrip("/")
     base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder before running write jobs"
-        )
-    return base.rstrip("/") + "/turnstile"
+    if base:
+        return base.rstrip("/") + "/turnstile"
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder to name; its own temporary one serves.
+        folder = tempfile.mkdtemp(prefix="turnstile-")
+        spark.conf.set(OUTPUT_DIR_CONF, folder)
+        return folder
+    raise RuntimeError(
+        f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder before running write jobs")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
