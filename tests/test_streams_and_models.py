@@ -5,6 +5,7 @@ All rows built here are made up for the test."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import random
 
@@ -110,3 +111,35 @@ def test_bookings_match_a_one_at_a_time_model(spark):
             rows[cid] += 1
         expected[cmd["request_id"]] = out
     assert outcomes(jobs.book_classes(spark, folder)) == expected
+
+
+def test_custom_terms_match_a_one_at_a_time_model(spark):
+    rng = random.Random(5)
+    stored = [{"id": i, "member_id": rng.randint(1, 4), "start_date": dt.date(2024, 11, 1),
+               "expiry_date": dt.date(2024, 12, rng.randint(1, 20)), "status": "active"} for i in range(1, 4)]
+    log = []
+    for rid in range(1, 90):
+        day = dt.datetime(2024, 12, 1) + dt.timedelta(hours=rng.randint(0, 24 * 40))
+        duration = rng.choice([-3, 0, 1, 2, 5, 9, 15, "x"])
+        body = {"user_id": rng.randint(1, 5), "type": "t", "duration": duration, "price": "10"}
+        log.append(command(rid, C.CUSTOM_MEMBERSHIP, 9, "/api/memberships", body, ts=day))
+    folder = write_club(spark, users=[user(u) for u in range(1, 5)] + [user(9, "admin")], memberships=stored,
+                        request_log=log)
+    latest = {}
+    for m in stored:
+        latest[m["member_id"]] = max(latest.get(m["member_id"], m["expiry_date"]), m["expiry_date"])
+    expected = {}
+    for cmd in sorted(log, key=lambda r: (r["ts"], r["request_id"])):
+        body = json.loads(cmd["body"])
+        target, today = body["user_id"], cmd["ts"].date()
+        if target not in range(1, 5) and target != 9:
+            expected[cmd["request_id"]] = "unknown_user"
+        elif latest.get(target) is not None and latest[target] > today:
+            expected[cmd["request_id"]] = "has_membership"
+        elif not isinstance(body["duration"], int):
+            expected[cmd["request_id"]] = "invalid"
+        else:
+            end = today + dt.timedelta(days=body["duration"])
+            latest[target] = max(latest.get(target, end), end)
+            expected[cmd["request_id"]] = "created"
+    assert outcomes(jobs.create_custom_memberships(spark, folder)) == expected
