@@ -143,3 +143,20 @@ def test_custom_terms_match_a_one_at_a_time_model(spark):
             latest[target] = max(latest.get(target, end), end)
             expected[cmd["request_id"]] = "created"
     assert outcomes(jobs.create_custom_memberships(spark, folder)) == expected
+
+
+def test_presence_stream_gives_the_same_outcomes_over_several_batches(spark, tmp_path):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = str(tmp_path / "club")
+    for name in ("users", "attendance"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    log = spark.read.parquet(f"{src}/request_log.parquet")
+    ordered = log.orderBy("received_at", "request_id").collect()
+    quarter = len(ordered) // 4 + 1
+    for part in range(4):
+        rows = ordered[part * quarter:(part + 1) * quarter]
+        spark.createDataFrame(rows, log.schema).coalesce(1).write.parquet(
+            f"{folder}/request_log.parquet/part={part}")
+    many = PresenceStream(spark, folder, max_files_per_trigger=1)
+    one = PresenceStream(spark, folder)
+    assert outcomes(many.run()) == outcomes(one.run())

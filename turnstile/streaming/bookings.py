@@ -90,8 +90,10 @@ def _seat_fold():
 class BookingStream:
     """One run of the booking stream over a folder's command log and stored bookings."""
 
-    def __init__(self, spark: SparkSession, folder: str, base: str | None = None, delay=DEFAULT_DELAY):
+    def __init__(self, spark: SparkSession, folder: str, base: str | None = None, delay=DEFAULT_DELAY,
+                 max_files_per_trigger: int | None = None):
         self.spark = spark
+        self.max_files = max_files_per_trigger
         self.club = Club(spark, folder)
         self.base = base or new_stream_base(spark, "booking_stream")
         self.store = StateStore(spark, self.base)
@@ -163,7 +165,8 @@ class BookingStream:
         self.store.write_meta(batch_id, new_max, None)
 
     def run(self) -> DataFrame:
-        run_available(stream_table(self.spark, self.club.folder, "request_log"), self.base, self.handle)
+        run_available(stream_table(self.spark, self.club.folder, "request_log", self.max_files), self.base,
+                      self.handle)
         self.handle(self.spark.createDataFrame([], self.club.request_log.schema),
                     last_batch(self.spark, self.base) + 1, flush=True)
         return self.store.outputs("outcomes", OUTCOMES)

@@ -40,8 +40,10 @@ CLOSES = T.StructType([T.StructField("id", T.LongType()), T.StructField("check_o
 class PresenceStream:
     """One run of the live presence stream over a folder's command log."""
 
-    def __init__(self, spark: SparkSession, folder: str, base: str | None = None, delay=DEFAULT_DELAY):
+    def __init__(self, spark: SparkSession, folder: str, base: str | None = None, delay=DEFAULT_DELAY,
+                 max_files_per_trigger: int | None = None):
         self.spark = spark
+        self.max_files = max_files_per_trigger
         self.club = Club(spark, folder)
         self.base = base or new_stream_base(spark, "live_presence_stream")
         self.store = StateStore(spark, self.base)
@@ -110,7 +112,8 @@ class PresenceStream:
 
     def run(self) -> DataFrame:
         """Process all available commands, apply what is still pending, return every outcome."""
-        run_available(stream_table(self.spark, self.club.folder, "request_log"), self.base, self.handle)
+        run_available(stream_table(self.spark, self.club.folder, "request_log", self.max_files), self.base,
+                      self.handle)
         last = last_batch(self.spark, self.base)
         empty = self.spark.createDataFrame([], self.club.request_log.schema)
         self.handle(empty, last + 1, flush=True)
