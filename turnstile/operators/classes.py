@@ -314,3 +314,28 @@ SELECT member_id, CAST(position AS INTEGER) AS position, class_id FROM (
     AND NOT EXISTS (SELECT 1 FROM class_bookings b WHERE b.member_id = u.id AND b.class_id = c.id))
 WHERE position <= 5
 """
+
+
+def trainer_load(classes: DataFrame, class_bookings: DataFrame) -> DataFrame:
+    """Per trainer and week (Monday start): classes taught, seats offered and seats booked.
+
+    For scheduling: bookings are counted per class before the join, repeats included;
+    a NULL capacity offers no seats.
+    """
+    c = classes.where(F.col("trainer_id").isNotNull() & F.col("schedule_time").isNotNull())
+    counts = booking_counts(class_bookings)
+    j = c.join(counts, c["id"] == counts["class_id"], "left")
+    return (j.groupBy("trainer_id", F.date_trunc("week", "schedule_time").cast("date").alias("week"))
+             .agg(F.count(F.lit(1)).alias("classes"),
+                  F.coalesce(F.sum("capacity"), F.lit(0)).cast("long").alias("seats_offered"),
+                  F.coalesce(F.sum("current_bookings"), F.lit(0)).cast("long").alias("seats_booked")))
+
+
+TRAINER_LOAD_SQL = """
+SELECT c.trainer_id, CAST(date_trunc('week', c.schedule_time) AS DATE) AS week, count(*) AS classes,
+       CAST(coalesce(sum(c.capacity), 0) AS BIGINT) AS seats_offered,
+       CAST(coalesce(sum(b.n), 0) AS BIGINT) AS seats_booked
+FROM classes c LEFT JOIN (SELECT class_id, count(*) AS n FROM class_bookings GROUP BY 1) b ON b.class_id = c.id
+WHERE c.trainer_id IS NOT NULL AND c.schedule_time IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -195,3 +195,34 @@ SELECT u.id AS member_id,
        CASE WHEN l.id IS NOT NULL AND l.check_out_time IS NOT NULL THEN l.check_in_time END AS last_visit
 FROM users u LEFT JOIN l ON l.member_id = u.id
 """
+
+
+def visit_heatmap(attendance: DataFrame) -> DataFrame:
+    """Visits per weekday (0 Sunday to 6 Saturday) and hour of check-in over the whole history.
+
+    For staffing the front desk and placing classes: visits, distinct visitors, and the
+    mean closed-visit length in whole minutes (rounded half up to two decimals).
+    """
+    a = attendance.where(F.col("check_in_time").isNotNull()).select(
+        (F.dayofweek("check_in_time") - 1).cast("int").alias("weekday"),
+        F.hour("check_in_time").cast("int").alias("hour"), "member_id",
+        F.when(F.col("check_out_time").isNotNull(), whole_minutes("check_in_time", "check_out_time")).alias("m"))
+    return (a.groupBy("weekday", "hour")
+             .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("member_id").alias("visitors"),
+                  F.sum("m").alias("_total"), F.count("m").alias("_closed"))
+             .select("weekday", "hour", "visits", "visitors",
+                     F.when(F.col("_closed") > 0, F.round(F.col("_total").cast("decimal(20,0)")
+                                                          / F.col("_closed").cast("decimal(12,0)"), 2))
+                      .cast("decimal(14,2)").alias("avg_minutes")))
+
+
+VISIT_HEATMAP_SQL = """
+WITH v AS (
+  SELECT CAST(dayofweek(check_in_time) AS INTEGER) AS weekday, CAST(hour(check_in_time) AS INTEGER) AS hour, member_id,
+         CASE WHEN check_out_time IS NOT NULL THEN date_sub('minute', check_in_time, check_out_time) END AS m
+  FROM attendance WHERE check_in_time IS NOT NULL)
+SELECT weekday, hour, count(*) AS visits, count(DISTINCT member_id) AS visitors,
+       CAST(CAST(sign(sum(m)) * ((abs(sum(m)) * 200 + count(m)) // (2 * count(m))) AS DECIMAL(30,0)) * 0.01
+            AS DECIMAL(14,2)) AS avg_minutes
+FROM v GROUP BY weekday, hour
+"""

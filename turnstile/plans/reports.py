@@ -197,3 +197,12 @@ def request_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def equipment_report_feed(spark: SparkSession, folder: str) -> DataFrame:
     c = Club(spark, folder)
     return equipment.equipment_report_feed(c.equipment_reports, c.users)
+
+
+def visit_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.visit_heatmap(Club(spark, folder).attendance)
+
+
+def trainer_load(spark: SparkSession, folder: str) -> DataFrame:
+    c = Club(spark, folder)
+    return classes.trainer_load(c.classes, c.class_bookings)
