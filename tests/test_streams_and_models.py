@@ -160,3 +160,16 @@ def test_presence_stream_gives_the_same_outcomes_over_several_batches(spark, tmp
     many = PresenceStream(spark, folder, max_files_per_trigger=1)
     one = PresenceStream(spark, folder)
     assert outcomes(many.run()) == outcomes(one.run())
+
+
+def test_daily_attendance_stream_over_several_batches(spark, tmp_path):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = str(tmp_path / "club")
+    rows = spark.read.parquet(f"{src}/attendance.parquet")
+    ordered = rows.orderBy("id").collect()
+    third = len(ordered) // 3 + 1
+    for part in range(3):
+        spark.createDataFrame(ordered[part * third:(part + 1) * third], rows.schema).coalesce(1).write.parquet(
+            f"{folder}/attendance.parquet/part={part}")
+    stream = DailyAttendanceStream(spark, folder, max_files_per_trigger=1)
+    assert_same_rows(stream.run(), duck(src), visits.DAILY_ATTENDANCE_ALL_DAYS_SQL)

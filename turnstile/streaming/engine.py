@@ -84,6 +84,18 @@ class StateStore:
         df.write.mode("overwrite").parquet(self.path(name, version))
         return self.spark.read.schema(df.schema).parquet(self.path(name, version))
 
+    def write_delta(self, df: DataFrame, name: str, version: int, partition_by: str) -> None:
+        """Append-only state: batch ``version`` writes only its own rows, partitioned by ``partition_by``."""
+        df.write.mode("overwrite").partitionBy(partition_by).parquet(f"{self.base}/state/{name}/batch={version}")
+
+    def read_deltas(self, name: str, before: int, schema: T.StructType) -> DataFrame:
+        """Rows written by batches before ``before``; filters on the partition column prune folders."""
+        root = f"{self.base}/state/{name}"
+        full = T.StructType(list(schema.fields) + [T.StructField("batch", T.IntegerType())])
+        if not exists(self.spark, root):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", root).parquet(root).where(F.col("batch") < before)
+
     def read_meta(self, version: int) -> tuple[_dt.datetime | None, int | None]:
         rows = self.read("meta", version, META_SCHEMA).collect()
         return (rows[0]["max_ts"], rows[0]["max_id"]) if rows else (None, None)

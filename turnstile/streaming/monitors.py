@@ -1,8 +1,9 @@
 """Stream monitors: request rate limits per client and route, and the daily attendance report.
 
-Both keep small aggregate state between micro-batches instead of raw rows: open
-windows with their request counts, and per-day sums plus the (day, member) pairs
-already counted, so each batch only adds its own rows.
+Both keep aggregate state between micro-batches instead of raw rows: open windows with
+their request counts, and per-day sums plus the (day, member) pairs already counted.
+The pairs are append-only: each batch writes only its new pairs, partitioned by day,
+and reads earlier pairs only for the days it touches.
 """
 
 from __future__ import annotations
@@ -132,10 +133,11 @@ class DailyAttendanceStream:
             F.to_date("check_in_time").alias("date"), "member_id",
             F.when(F.col("check_out_time").isNotNull(), whole_minutes("check_in_time", "check_out_time")).alias("m"))
         rows = self.store.write(rows, "rows_tmp", batch_id)
-        pairs = self.store.read("pairs", prev, PAIRS)
         batch_pairs = rows.select("date", "member_id").distinct()
-        new_pairs = batch_pairs.join(pairs.join(batch_pairs.select("date").distinct(), "date", "left_semi"),
-                                     ["date", "member_id"], "left_anti")
+        # Earlier batches' pairs, read only for the days this batch touches (partition pruning).
+        earlier = (self.store.read_deltas("pairs", batch_id, PAIRS)
+                   .join(batch_pairs.select("date").distinct(), "date", "left_semi").select("date", "member_id"))
+        new_pairs = batch_pairs.join(earlier, ["date", "member_id"], "left_anti")
         unique = new_pairs.groupBy("date").agg(F.count(F.lit(1)).alias("d_unique"))
         delta = (rows.groupBy("date").agg(F.count(F.lit(1)).alias("d_total"), F.sum("m").alias("d_minutes"),
                                            F.count("m").alias("d_closed"))
@@ -150,7 +152,7 @@ class DailyAttendanceStream:
                             .otherwise(plus("minutes_total", "d_minutes")).cast("long").alias("minutes_total"),
                            plus("closed_visits", "d_closed").alias("closed_visits"))
         self.store.write(days, "days", batch_id)
-        self.store.write(pairs.unionByName(new_pairs), "pairs", batch_id)
+        self.store.write_delta(new_pairs, "pairs", batch_id, "date")
         self.store.write_meta(batch_id, None, None)
 
     def run(self) -> DataFrame:
