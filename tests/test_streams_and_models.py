@@ -173,3 +173,19 @@ def test_daily_attendance_stream_over_several_batches(spark, tmp_path):
             f"{folder}/attendance.parquet/part={part}")
     stream = DailyAttendanceStream(spark, folder, max_files_per_trigger=1)
     assert_same_rows(stream.run(), duck(src), visits.DAILY_ATTENDANCE_ALL_DAYS_SQL)
+
+
+def test_booking_stream_gives_the_same_outcomes_over_several_batches(spark, tmp_path):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = str(tmp_path / "club")
+    for name in ("users", "classes", "class_bookings"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    log = spark.read.parquet(f"{src}/request_log.parquet")
+    ordered = log.orderBy("received_at", "request_id").collect()
+    quarter = len(ordered) // 4 + 1
+    for part in range(4):
+        spark.createDataFrame(ordered[part * quarter:(part + 1) * quarter], log.schema).coalesce(1).write.parquet(
+            f"{folder}/request_log.parquet/part={part}")
+    many = outcomes(BookingStream(spark, folder, max_files_per_trigger=1).run())
+    assert many == outcomes(BookingStream(spark, folder).run())
+    assert set(many.values()) >= {"booked", "class_full", "cancelled", "no_booking"}

@@ -28,8 +28,13 @@ PENDING = T.StructType([T.StructField("request_id", T.LongType()), T.StructField
                         T.StructField("user_id", T.LongType()), T.StructField("class_id", T.LongType()),
                         T.StructField("kind", T.StringType())])
 SEEN = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("ts", T.TimestampNTZType())])
-SEATS = T.StructType([T.StructField("class_id", T.LongType()), T.StructField("member_id", T.LongType()),
-                      T.StructField("rows", T.LongType())])
+SEATS_STATE = T.StructType([T.StructField("class_id", T.LongType()), T.StructField("member_id", T.LongType()),
+                            T.StructField("rows", T.LongType()), T.StructField("cbucket", T.IntegerType())])
+
+
+def _class_bucket(class_id: F.Column) -> F.Column:
+    """Folder of a class's seat state: 256 buckets, so a batch reads only its classes' folders."""
+    return F.pmod(F.xxhash64(class_id), F.lit(256)).cast("int")
 OUTCOMES = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("user_id", T.LongType()),
                          T.StructField("class_id", T.LongType()), T.StructField("kind", T.StringType()),
                          T.StructField("outcome", T.StringType())])
@@ -45,6 +50,8 @@ def _seat_fold():
         out = []
 
         def finish():
+            # A marker row records that the class was folded, even when no seat is left.
+            out.append(("seat", None, None, current, None, 0))
             for member, n in booked.items():
                 if n > 0:
                     out.append(("seat", None, None, current, member, n))
@@ -99,11 +106,17 @@ class BookingStream:
         self.store = StateStore(spark, self.base)
         self.delay = delay
 
-    def _seats(self, version: int) -> DataFrame:
-        if version < 0:
-            return (self.club.class_bookings.groupBy("class_id", "member_id")
-                    .agg(F.count(F.lit(1)).cast("long").alias("rows")))
-        return self.store.read("seats", version, SEATS)
+    def _seats(self, batch_id: int, touched: DataFrame) -> DataFrame:
+        """Seat rows of the touched classes before batch ``batch_id``: each class's latest
+        folded version, or its stored bookings if no batch has folded it yet."""
+        touched = touched.withColumn("cbucket", _class_bucket(F.col("class_id")))
+        deltas = self.store.read_deltas("seats", batch_id, SEATS_STATE).join(touched, ["class_id", "cbucket"], "left_semi")
+        latest = deltas.groupBy("class_id").agg(F.max("batch").alias("batch"))
+        folded = deltas.join(latest, ["class_id", "batch"])
+        stored = (self.club.class_bookings.join(touched.select("class_id"), "class_id", "left_semi")
+                  .join(latest.select("class_id"), "class_id", "left_anti")
+                  .groupBy("class_id", "member_id").agg(F.count(F.lit(1)).cast("long").alias("rows")))
+        return folded.where(F.col("member_id").isNotNull()).select("class_id", "member_id", "rows").unionByName(stored)
 
     def handle(self, batch: DataFrame, batch_id: int, flush: bool = False) -> None:
         prev = batch_id - 1
@@ -134,9 +147,8 @@ class BookingStream:
             "class_id", F.lit("c").alias("rec"), "request_id", "ts", "user_id", "kind",
             F.coalesce("class_exists", F.lit(False)).alias("class_exists"), "capacity", "schedule_time",
             F.lit(None).cast("long").alias("rows"))
-        seats = self._seats(prev)
         touched = auth.select("class_id").distinct()
-        state_rows = seats.join(touched, "class_id", "left_semi").select(
+        state_rows = self._seats(batch_id, touched).select(
             "class_id", F.lit("s").alias("rec"), F.lit(None).cast("long").alias("request_id"),
             F.lit(None).cast("timestamp_ntz").alias("ts"), F.col("member_id").alias("user_id"),
             F.lit(None).cast("string").alias("kind"), F.lit(True).alias("class_exists"),
@@ -154,9 +166,9 @@ class BookingStream:
                                               F.col("ts").alias("booking_date")), "added", batch_id)
         self.store.write_output(decided.where(F.col("outcome") == "cancelled").select(
             F.col("user_id").alias("member_id"), "class_id"), "removed", batch_id)
-        new_seats = (seats.join(touched, "class_id", "left_anti")
-                     .unionByName(folded.where(F.col("record") == "seat").select("class_id", "member_id", "rows")))
-        self.store.write(new_seats, "seats", batch_id)
+        seats = folded.where(F.col("record") == "seat").select(
+            "class_id", "member_id", "rows", _class_bucket(F.col("class_id")).alias("cbucket"))
+        self.store.write_delta(seats, "seats", batch_id, "cbucket")
         self.store.write(waiting, "pending", batch_id)
         seen_next = seen.unionByName(fresh.select("request_id", "ts"))
         if new_max is not None:
