@@ -60,7 +60,7 @@ def normalize(value):
     if isinstance(value, float):
         return round(value, 6)
     if isinstance(value, decimal.Decimal):
-        return value.normalize() if value == value.to_integral() else value.normalize()
+        return value.normalize()
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
