@@ -85,7 +85,7 @@ def build_visits(spark: SparkSession, folder: str) -> DataFrame:
 def register_users(spark: SparkSession, folder: str) -> DataFrame:
     """Apply sign-up commands in order."""
     c = Club(spark, folder)
-    run, out = _outcomes(spark, "register_users", acc.register_users(c.request_log, c.users, c.membership_types))
+    run, out = _outcomes(spark, "register_users", acc.register_users(c.request_log, c.users))
     tables = {n: c.table(n) for n in ("users", "payment_methods", "memberships", "payments")}
     write_snapshots(acc.apply_registrations(tables, out), run)
     return out.select("request_id", "outcome", "role", "amount", "membership_expiry")
