@@ -32,6 +32,17 @@ def test_booking_admits_while_seats_remain(spark):
                    6: "class_not_found", 7: "class_full"}
 
 
+def test_refusals_are_counted_per_class(spark):
+    folder = write_club(
+        spark, users=[user(1), user(2), user(3)], classes=[_class(5, capacity=1), _class(6, capacity=2)],
+        request_log=[command(1, BOOK, 1, "/api/classes/5/book", {}, 0), command(2, BOOK, 2, "/api/classes/5/book", {}, 1),
+                     command(3, BOOK, 2, "/api/classes/5/book", {}, 2), command(4, BOOK, 3, "/api/classes/5/book", {}, 3),
+                     command(5, BOOK, 1, "/api/classes/6/book", {}, 4)])
+    rows = {r["class_id"]: (r["refused_requests"], r["refused_members"])
+            for r in jobs.refused_bookings_by_class(spark, folder).collect()}
+    assert rows == {5: (3, 2)}
+
+
 def test_cancellation_removes_every_row_of_the_pair(spark):
     bookings = [{"id": 1, "member_id": 1, "class_id": 5, "booking_date": dt.datetime(2024, 11, 1)},
                 {"id": 2, "member_id": 1, "class_id": 5, "booking_date": dt.datetime(2024, 11, 2)},

@@ -191,3 +191,10 @@ def delete_payment_methods(spark: SparkSession, folder: str) -> DataFrame:
     gone = out.where(F.col("outcome") == "deleted").select(F.col("method_id").alias("id"))
     write_snapshot(c.payment_methods.join(gone, "id", "left_anti"), run, "payment_methods")
     return out
+
+
+def refused_bookings_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Per class, booking requests refused as full and the members behind them (no table changes)."""
+    c = Club(spark, folder)
+    outcomes = cls.book_classes(c.request_log, c.classes, c.class_bookings, c.users)
+    return cls.refused_bookings_by_class(outcomes, c.classes)
