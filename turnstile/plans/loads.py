@@ -4,7 +4,6 @@ new snapshots or documents into a fresh run folder under the session's output fo
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -167,15 +166,10 @@ def request_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     route family, malformed and incomplete commands quarantined with their reason."""
     from turnstile.operators import quality
     from turnstile.session import cut_lineage
-    from turnstile.sources.commands import ROUTE_FAMILIES
     c = Club(spark, folder)
     run = new_run_dir(spark, "request_log_ingest")
     ingested = cut_lineage(quality.ingest_outcomes(c.request_log))
-    writes = [(quality.typed_commands(ingested, family), f"{run}/commands/{family}") for family in ROUTE_FAMILIES]
-    writes.append((quality.quarantined_commands(ingested), f"{run}/quarantine"))
-    # The family tables are independent jobs over the same written input; submitting them
-    # together lets the scheduler run them side by side.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        for done in [pool.submit(write_parquet, df, path) for df, path in writes]:
-            done.result()
+    # Typed commands of every family in one pass, one folder per family.
+    quality.typed_command_table(ingested).write.partitionBy("family").parquet(f"{run}/commands")
+    write_parquet(quality.quarantined_commands(ingested), f"{run}/quarantine")
     return write_parquet(ingested.select("request_id", "route", "outcome", "missing_fields"), f"{run}/outcomes")
