@@ -10,6 +10,8 @@ the start of the job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.sources.tables import conform
@@ -27,7 +29,11 @@ def write_snapshot(df: DataFrame, run_dir: str, name: str) -> DataFrame:
 
 
 def write_snapshots(tables: dict[str, DataFrame], run_dir: str) -> dict[str, DataFrame]:
-    return {name: write_snapshot(df, run_dir, name) for name, df in tables.items()}
+    """Write several snapshots; they are independent jobs, submitted together so the
+    scheduler can run them side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(write_snapshot, df, run_dir, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def write_json_lines(df: DataFrame, path: str, schema) -> DataFrame:
