@@ -4,6 +4,7 @@ new snapshots or documents into a fresh run folder under the session's output fo
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,16 +118,23 @@ def login_expiry_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def club_tables_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the nine club tables into canonical snapshots, quarantining unusable rows."""
+    """Load the nine club tables into canonical snapshots, quarantining unusable rows.
+
+    The tables are independent, so their loads are submitted together and the
+    scheduler runs them side by side.
+    """
     run = new_run_dir(spark, "club_tables_load")
-    reports = []
-    for name in CLUB_TABLES:
+
+    def load(name: str) -> DataFrame:
         raw = Club(spark, folder).table(name)
         classified = write_parquet(ingest.classify_rows(raw), f"{run}/_classified/{name}")
         write_snapshot(classified.where(F.col("reason").isNull()).drop("_copies", "reason"), run, name)
         quarantined = classified.where(F.col("reason").isNotNull()).drop("_copies")
         write_parquet(quarantined.withColumn("table_name", F.lit(name)), f"{run}/quarantine/{name}")
-        reports.append(ingest.load_report(classified, name))
+        return ingest.load_report(classified, name)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        reports = list(pool.map(load, CLUB_TABLES))
     return write_parquet(reduce(DataFrame.unionByName, reports).coalesce(1), f"{run}/load_report")
 
 
