@@ -10,6 +10,8 @@ folder. It is read from the session, never invented on a machine-local path:
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import datetime as _dt
 import tempfile
 import uuid
@@ -71,13 +73,32 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+_RUN = uuid.uuid4().hex
+_stage_folders: dict[str, tuple] = {}
+
+
+def _remove_stages() -> None:
+    for folder, (jvm, conf) in _stage_folders.items():
+        with contextlib.suppress(Exception):
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+
+
+atexit.register(_remove_stages)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as Parquet under the shared output folder and read it back.
 
     Unlike ``checkpoint()``, whose result keeps the size estimate of the plan it
     replaced, a file scan reports the real size, so iterative jobs do not compound
     estimates round after round; and a lost executor recomputes from these files.
+    Stages lie in one folder of this process, which is removed when the process ends.
     """
-    path = f"{output_root(df.sparkSession)}/_stages/{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    folder = f"{output_root(spark)}/_stages/{_RUN}"
+    context = spark.sparkContext
+    _stage_folders[folder] = (context._jvm, context._jsc.hadoopConfiguration())
+    path = f"{folder}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
