@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.lines import document_lines, without_lines
+from turnstile.llm.presence import filter_word, may_contain, presence_filter
 from turnstile.session import cut_lineage
 
 SEGMENT = 64
-FILTER_WORDS = 1 << 18
 
 
 def _contested(rows: DataFrame) -> DataFrame:
@@ -36,20 +36,6 @@ def _halves() -> Column:
     return F.array(*keys)
 
 
-def _possible(keys: DataFrame) -> DataFrame:
-    """A filter of fixed size that tells which keys may be among ``keys``.
-
-    One bit per key in ``FILTER_WORDS`` words of 64 bits, so it can be sent to every task
-    whatever the size of the corpus. A full filter lets more rows through, never fewer.
-    """
-    bit = F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")
-    return keys.groupBy(_word(F.col("key")).alias("word")).agg(bit)
-
-
-def _word(key: Column) -> Column:
-    return F.shiftrightunsigned(key, 6).bitwiseAND(F.lit(FILTER_WORDS - 1))
-
-
 def _segments(lines: DataFrame) -> DataFrame:
     """Each line cut at one segment: what surrounds it (key) and the segment (middle).
 
@@ -116,10 +102,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     place = F.struct("document", "at")
     firsts = lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("times"))
     halves = lines.select("hash", F.explode(_halves()).alias("key"))
-    filter_ = F.broadcast(cut_lineage(_possible(_contested(halves))))
+    filter_ = F.broadcast(cut_lineage(presence_filter(_contested(halves))))
     near = (lines.select("hash", "line", "length", place.alias("first"), F.explode(_halves()).alias("key"))
-            .withColumn("word", _word(F.col("key"))).join(filter_, "word")
-            .where(F.expr("getbit(bits, cast(key & 63 as int)) = 1"))
+            .withColumn("word", filter_word(F.col("key"))).join(filter_, "word")
+            .where(may_contain())
             .groupBy("hash").agg(F.min("first").alias("first"), F.any_value("line").alias("line"), F.any_value("length").alias("length")))
     close = cut_lineage(_almost_equal(cut_lineage(near)))
     gone = (firsts.join(close.withColumn("close", F.lit(True)), "hash", "left").where("times > 1 or close")

@@ -18,6 +18,7 @@ from turnstile.llm.line_frequency import line_frequency_rules, text_measures
 from turnstile.llm.main_text import main_text
 from turnstile.llm.packing import pack_documents
 from turnstile.llm.quality import fit_classifier, quality_score
+from turnstile.llm.repeated_spans import remove_repeated_spans
 from turnstile.llm.sharding import shard_documents
 from turnstile.llm.simhash import near_duplicates
 from turnstile.llm.surrogates import replace_entities
@@ -104,3 +105,9 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     digest = found.select("doc_id", "found.n_words", hit_words(F.col("found.hits")).alias("n_hit"), items.alias("items"), "found.matches")
     return digest.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                          F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "matches")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once."""
+    cut = remove_repeated_spans(_table(spark, folder, "documents"), 200)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.components import connected_components
+from turnstile.llm.groups import whole_groups
 from turnstile.llm.lines import document_key
 from turnstile.session import cut_lineage
 
@@ -91,29 +92,14 @@ def near_groups(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarr
 
 def _cell_links(max_bits: int):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows arrive sorted by cell; a cell may go on in the next batch."""
-        def close(cells: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+        for table in whole_groups(batches):
+            cells, prints = (table.column(i).to_numpy() for i in (0, 1))
             cuts = np.flatnonzero(np.diff(cells)) + 1
             starts, ends = np.concatenate([[0], cuts]), np.concatenate([cuts, [cells.size]])
             full = ends - starts > 1
             found = [near_groups(prints[s:e], max_bits) for s, e in zip(starts[full], ends[full])]
-            sides = [np.concatenate([np.empty(0, np.int64), *(f[i] for f in found)]) for i in (0, 1)]
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in sides], names=["a", "b"])
-
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            cells, prints = (batch.column(i).to_numpy() for i in (0, 1))
-            if not cells.size:
-                continue
-            waiting.append((cells, prints))
-            if cells[-1] == waiting[0][0][0]:
-                continue
-            held_cell, held_print = (np.concatenate([w[i] for w in waiting]) for i in (0, 1))
-            last = np.searchsorted(held_cell, held_cell[-1])
-            yield close(held_cell[:last], held_print[:last])
-            waiting = [(held_cell[last:], held_print[last:])]
-        if waiting:
-            yield close(*(np.concatenate([w[i] for w in waiting]) for i in (0, 1)))
+            sides = [np.concatenate([prints[:0], *(f[i] for f in found)]) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in sides], names=["a", "b"])
 
     return links
 
