@@ -16,10 +16,11 @@ DEFAULT_AS_OF = _dt.datetime(2024, 11, 20, 12, 0, 0)
 
 
 def ts_lit(value: _dt.datetime | str) -> Column:
-    """A ``timestamp_ntz`` literal."""
+    """A ``timestamp_ntz`` literal. It goes through text, since a datetime literal would be
+    shifted by the time zone of the machine that builds it."""
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_lit(value: _dt.date | str) -> Column:

@@ -176,8 +176,9 @@ def request_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from turnstile.session import cut_lineage
     c = Club(spark, folder)
     run = new_run_dir(spark, "request_log_ingest")
-    ingested = cut_lineage(quality.ingest_outcomes(c.request_log))
+    typed = cut_lineage(quality.typed_command_table(quality.ingest_outcomes(c.request_log)))
     # Typed commands of every family in one pass, one folder per family.
-    quality.typed_command_table(ingested).write.partitionBy("family").parquet(f"{run}/commands")
-    write_parquet(quality.quarantined_commands(ingested), f"{run}/quarantine")
-    return write_parquet(ingested.select("request_id", "route", "outcome", "missing_fields"), f"{run}/outcomes")
+    accepted = typed.where("outcome = 'ok'").drop("outcome", "missing_fields", "body", "path")
+    accepted.write.partitionBy("family").parquet(f"{run}/commands")
+    write_parquet(quality.quarantined_commands(typed), f"{run}/quarantine")
+    return write_parquet(typed.select("request_id", "route", "outcome", "missing_fields"), f"{run}/outcomes")

@@ -86,13 +86,18 @@ def distinct_commands(request_log: DataFrame, routes: Iterable[str] | None = Non
 def with_body(df: DataFrame, null_is_empty: bool = True) -> DataFrame:
     """Parse ``body`` once: ``_body`` (variant), ``_keys`` (top-level keys) and ``_is_object``.
 
-    A body is an object only when it parses completely as a JSON object. A NULL body is
-    an empty object when ``null_is_empty``, else not an object.
+    A body is an object only when it is one complete JSON object. The parser ignores what
+    follows a complete value, so the body is parsed inside a list and inside an object: text
+    after it breaks at least one of them or adds to the list. A NULL body is an empty object
+    when ``null_is_empty``, else not an object.
     """
     body = F.col("body")
-    parsed = F.try_parse_json(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    nested = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    parsed = F.try_variant_get(listed, "$[0]", "variant")
     keys = F.json_object_keys(body)
-    complete = parsed.isNotNull() & keys.isNotNull() & body.rlike(r"\}[ \t\r\n]*\z")
+    complete = F.coalesce(nested.isNotNull() & keys.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT")
+                          & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False))
     is_object = F.when(body.isNull(), F.lit(null_is_empty)).otherwise(complete)
     return (df.withColumn(BODY, F.when(complete, parsed))
               .withColumn(KEYS, F.when(complete, keys).when(body.isNull(), F.array().cast("array<string>")))
