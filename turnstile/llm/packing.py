@@ -9,6 +9,7 @@ sequences together, deal them anew and pack them again for as long as that saves
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,6 +24,8 @@ from turnstile.session import cut_lineage
 PIECES_PER_PARTITION = 50_000
 CACHED_WORDS = 1 << 17
 LONGEST_CACHED = 64
+# Letters whose lower case is one letter of the same alphabet, then punctuation without apostrophes.
+MARKED_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 
@@ -30,7 +33,9 @@ PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 def _encoder(tokenizer_json: str, end_id: int):
     """A function from text to the little-endian 32-bit ids of its tokens and ``end_id``.
 
-    Tokens never cross white space, so each word is encoded on its own and remembered.
+    Tokens never cross white space, so each word is encoded on its own and remembered. Where
+    the tokenizer ignores case and parts letters from punctuation, as it is asked here once,
+    "The" and "the," share what is known of "the".
     """
     from tokenizers import Tokenizer
 
@@ -39,12 +44,28 @@ def _encoder(tokenizer_json: str, end_id: int):
     def fresh(word: str) -> bytes:
         return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    known = lru_cache(CACHED_WORDS)(fresh)
+    def bare(word: str) -> bytes:
+        return np.array([t.id for t in model.tokenize(word)], "<u4").tobytes()
+
+    model = tokenizer.model
+    parts = fresh("ÀBcé,.") == fresh("àbcé") + fresh(",.")
+    plain = fresh("abcdefghij") == bare("abcdefghij")  # the steps before the model leave such words alone
+
+    @lru_cache(CACHED_WORDS)
+    def stem(word: str) -> bytes:
+        return bare(word) if plain and word.isascii() and word.isalpha() else fresh(word)
+
+    @lru_cache(CACHED_WORDS // 2)
+    def known(word: str) -> bytes:
+        if parts and (m := MARKED_WORD.fullmatch(word)):
+            return stem(m[1].lower()) + (stem(m[2]) if m[2] else b"")
+        return fresh(word)
+
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(text: str | None) -> bytes:
         words = (text or "").replace("\n", " ").split(" ")
-        return b"".join(known(w) if len(w) <= LONGEST_CACHED else fresh(w) for w in words) + end
+        return b"".join([known(w) if len(w) <= LONGEST_CACHED else fresh(w) for w in words]) + end
 
     return encode
 
