@@ -33,8 +33,8 @@ def may_contain() -> Column:
 def filter_array(keys: DataFrame, words: int = WORDS) -> np.ndarray:
     """The filter of ``keys`` as one array of ``words`` numbers, for use inside Python tasks."""
     out = np.zeros(words, np.uint64)
-    rows = presence_filter(keys, words).toPandas()
-    out[rows.word.to_numpy(np.int64)] = rows.bits.to_numpy(np.int64).view(np.uint64)
+    rows = presence_filter(keys, words).toArrow()
+    out[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return out
 
 
