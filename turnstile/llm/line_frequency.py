@@ -132,13 +132,13 @@ def frequent_lines(docs: DataFrame, host: str = "source", min_documents: int = 2
     return lines.join(frequent, ["host", "hash"]).select("document", "at", "chars")
 
 
-def line_frequency_rules(docs: DataFrame, host: str = "source", max_loss: float = 0.5, **limits) -> DataFrame:
+def line_frequency_rules(docs: DataFrame, host: str = "source", max_loss: float = 0.5, keep_text: bool = True, **limits) -> DataFrame:
     """Take frequent lines out of ``docs`` and tell which documents are depleted by that.
 
     Returns ``row`` (the document as it was), ``text`` (what is left), ``n_dropped`` and
     ``n_left`` lines, ``lost`` (the share of characters that went) and ``depleted``: more
     than ``max_loss`` went. See ``frequent_lines`` for the limits. A document without text
-    loses nothing. An empty table gives no rows.
+    loses nothing. An empty table gives no rows. Without ``keep_text`` only the verdicts are made.
     """
-    found = without_lines(docs, frequent_lines(docs, host, **limits))
+    found = without_lines(docs, frequent_lines(docs, host, **limits), keep_text)
     return found.withColumn("depleted", F.col("lost") > max_loss)

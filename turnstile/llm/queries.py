@@ -43,7 +43,7 @@ def line_frequency(spark: SparkSession, folder: str) -> DataFrame:
     ``base_failed``: fewer than 10 words, or over 20 % of them in repeated runs of five.
     """
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
-    rules = line_frequency_rules(docs.withColumn("measures", text_measures(F.col("text"))))
+    rules = line_frequency_rules(docs.withColumn("measures", text_measures(F.col("text"))), keep_text=False)
     m = F.col("row.measures")
     failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
     return rules.select("row.doc_id", "row.measures.*", failed.alias("base_failed"), (~failed & ~F.col("depleted")).alias("kept"),
