@@ -88,18 +88,22 @@ def _remove_stages() -> None:
 atexit.register(_remove_stages)
 
 
+def stage_path(spark: SparkSession) -> str:
+    """A fresh path for intermediate files, in one folder of this process that goes when the process ends."""
+    folder = f"{output_root(spark)}/_stages/{_RUN}"
+    context = spark.sparkContext
+    _stage_folders[folder] = (context._jvm, context._jsc.hadoopConfiguration())
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as Parquet under the shared output folder and read it back.
 
     Unlike ``checkpoint()``, whose result keeps the size estimate of the plan it
     replaced, a file scan reports the real size, so iterative jobs do not compound
     estimates round after round; and a lost executor recomputes from these files.
-    Stages lie in one folder of this process, which is removed when the process ends.
     """
     spark = df.sparkSession
-    folder = f"{output_root(spark)}/_stages/{_RUN}"
-    context = spark.sparkContext
-    _stage_folders[folder] = (context._jvm, context._jsc.hadoopConfiguration())
-    path = f"{folder}/{uuid.uuid4().hex}"
+    path = stage_path(spark)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -9,7 +9,6 @@ state; other classes' state is carried over untouched.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,31 +17,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnstile.sources import commands as C
-from turnstile.sources.tables import Club
-from turnstile.streaming.engine import (StateStore, distinct_new, flag_late, last_batch, new_stream_base,
-                                        run_available, stream_table)
-
-DEFAULT_DELAY = _dt.timedelta(hours=72)
+from turnstile.streaming.engine import StateStore, TableStream
 
 PENDING = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
                         T.StructField("user_id", T.LongType()), T.StructField("class_id", T.LongType()),
                         T.StructField("kind", T.StringType())])
-SEEN = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("ts", T.TimestampNTZType())])
 SEATS_STATE = T.StructType([T.StructField("class_id", T.LongType()), T.StructField("member_id", T.LongType()),
                             T.StructField("rows", T.LongType()), T.StructField("cbucket", T.IntegerType())])
-
-
-def _class_bucket(class_id: F.Column) -> F.Column:
-    """Folder of a class's seat state: 256 buckets, so a batch reads only its classes' folders."""
-    return F.pmod(F.xxhash64(class_id), F.lit(256)).cast("int")
 OUTCOMES = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("user_id", T.LongType()),
                          T.StructField("class_id", T.LongType()), T.StructField("kind", T.StringType()),
                          T.StructField("outcome", T.StringType())])
+# What the fold returns. Its ids are never NULL: pandas would turn a column of longs with gaps into floats.
 FOLD_OUT = T.StructType([T.StructField("record", T.StringType()), T.StructField("request_id", T.LongType()),
                          T.StructField("outcome", T.StringType()), T.StructField("class_id", T.LongType()),
                          T.StructField("member_id", T.LongType()), T.StructField("rows", T.LongType())])
 
 
+def _class_bucket(class_id: F.Column) -> F.Column:
+    """Folder of a class's seat state: 256 buckets, so a batch reads only its classes' folders."""
+    return F.pmod(F.xxhash64(class_id), F.lit(256)).cast("int")
+
+
 def _seat_fold():
     """The per-class fold; built in a function so it ships to executors by value."""
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -50,11 +45,9 @@ def _seat_fold():
         out = []
 
         def finish():
-            # A marker row records that the class was folded, even when no seat is left.
-            out.append(("seat", None, None, current, None, 0))
-            for member, n in booked.items():
-                if n > 0:
-                    out.append(("seat", None, None, current, member, n))
+            # This row records that the class was folded, even when no seat is left.
+            out.append(("folded", 0, None, current, 0, 0))
+            out.extend(("seat", 0, None, current, member, n) for member, n in booked.items() if n > 0)
 
         for pdf in batches:
             for r in pdf.itertuples(index=False):
@@ -62,28 +55,26 @@ def _seat_fold():
                     if current is not None:
                         finish()
                     current, booked, total = r.class_id, {}, 0
-                if r.rec == "s":
-                    booked[r.user_id] = booked.get(r.user_id, 0) + int(r.rows)
-                    total += int(r.rows)
-                    continue
                 have = booked.get(r.user_id, 0)
+                if r.kind == "seat":
+                    booked[r.user_id], total = have + r.rows, total + r.rows
+                    continue
                 if r.kind == "book":
                     if have > 0:
                         outcome = "already_booked"
                     elif not r.class_exists:
                         outcome = "class_not_found"
-                    elif pd.isna(r.capacity) or total >= r.capacity:
+                    elif total >= r.capacity:
                         outcome = "class_full"
                     else:
                         outcome, booked[r.user_id], total = "booked", 1, total + 1
+                elif have == 0:
+                    outcome = "no_booking"
+                elif r.started:
+                    outcome = "class_started"
                 else:
-                    if have == 0:
-                        outcome = "no_booking"
-                    elif r.schedule_time is not None and not pd.isna(r.schedule_time) and r.schedule_time <= r.ts:
-                        outcome = "class_started"
-                    else:
-                        outcome, booked[r.user_id], total = "cancelled", 0, total - have
-                out.append(("outcome", r.request_id, outcome, current, r.user_id, None))
+                    outcome, booked[r.user_id], total = "cancelled", 0, total - have
+                out.append(("outcome", r.request_id, outcome, current, r.user_id, 0))
             if len(out) > 10000:
                 yield pd.DataFrame(out, columns=FOLD_OUT.fieldNames())
                 out = []
@@ -94,94 +85,73 @@ def _seat_fold():
     return fold
 
 
-class BookingStream:
+class BookingStream(TableStream):
     """One run of the booking stream over a folder's command log and stored bookings."""
 
-    def __init__(self, spark: SparkSession, folder: str, base: str | None = None, delay=DEFAULT_DELAY,
-                 max_files_per_trigger: int | None = None):
-        self.spark = spark
-        self.max_files = max_files_per_trigger
-        self.club = Club(spark, folder)
-        self.base = base or new_stream_base(spark, "booking_stream")
-        self.store = StateStore(spark, self.base)
-        self.delay = delay
+    job = "booking_stream"
 
-    def _seats(self, batch_id: int, touched: DataFrame) -> DataFrame:
+    def _seats(self, batch_id: int, touched: DataFrame, store: StateStore) -> DataFrame:
         """Seat rows of the touched classes before batch ``batch_id``: each class's latest
         folded version, or its stored bookings if no batch has folded it yet."""
         touched = touched.withColumn("cbucket", _class_bucket(F.col("class_id")))
-        deltas = self.store.read_deltas("seats", batch_id, SEATS_STATE).join(touched, ["class_id", "cbucket"], "left_semi")
+        deltas = store.read_deltas("seats", batch_id, SEATS_STATE).join(touched, ["class_id", "cbucket"], "left_semi")
         latest = deltas.groupBy("class_id").agg(F.max("batch").alias("batch"))
         folded = deltas.join(latest, ["class_id", "batch"])
         stored = (self.club.class_bookings.join(touched.select("class_id"), "class_id", "left_semi")
                   .join(latest.select("class_id"), "class_id", "left_anti")
                   .groupBy("class_id", "member_id").agg(F.count(F.lit(1)).cast("long").alias("rows")))
-        return folded.where(F.col("member_id").isNotNull()).select("class_id", "member_id", "rows").unionByName(stored)
+        return folded.where(F.col("rows") > 0).select("class_id", "member_id", "rows").unionByName(stored)
 
-    def handle(self, batch: DataFrame, batch_id: int, flush: bool = False) -> None:
-        prev = batch_id - 1
-        carried, _ = self.store.read_meta(prev) if prev >= 0 else (None, None)
-        seen = self.store.read("seen", prev, SEEN)
+    def apply(self, batch: DataFrame, batch_id: int, store: StateStore, final: bool) -> None:
         cmds = batch.where(F.col("route").isin(C.BOOK, *C.CANCEL_ROUTES)).select(
             "request_id", "ts", "received_at", "user_id", C.path_id().alias("class_id"),
             F.when(F.col("route") == C.BOOK, "book").otherwise("cancel").alias("kind"))
-        fresh = self.store.write(flag_late(distinct_new(cmds, seen), carried, self.delay), "fresh", batch_id)
-        top = fresh.agg(F.max("ts")).collect()[0][0]
-        new_max = max([t for t in (carried, top) if t is not None], default=None)
-        late = fresh.where("late").select("request_id", "user_id", "class_id", "kind", F.lit("late").alias("outcome"))
-        pending = self.store.read("pending", prev, PENDING).unionByName(
+        fresh, progress = self.take_new(cmds, batch_id, store)
+        late = fresh.where("late").withColumn("outcome", F.lit("late"))
+        pending = store.read("pending", batch_id - 1, PENDING).unionByName(
             fresh.where(~F.col("late")).select(*PENDING.fieldNames()))
-        if flush or new_max is None:
-            ready, waiting = pending, pending.limit(0)
-        else:
-            wm = F.lit(new_max - self.delay).cast("timestamp_ntz")
-            ready, waiting = pending.where(F.col("ts") < wm), pending.where(F.col("ts") >= wm)
+        is_ready = F.coalesce(F.col("ts") < self.cutoff(progress, final), F.lit(False))
         users = self.club.users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known"))
-        ready = self.store.write(ready.join(users, "user_id", "left"), "ready", batch_id)
-        unauth = ready.where(F.col("_known").isNull()).select("request_id", "user_id", "class_id", "kind",
-                                                             F.lit("unauthenticated").alias("outcome"))
-        auth = ready.where(F.col("_known").isNotNull())
-        cls = self.club.classes.select(F.col("id").alias("class_id"), "capacity", "schedule_time",
-                                       F.lit(True).alias("class_exists"))
-        cmd_rows = auth.join(cls, "class_id", "left").select(
-            "class_id", F.lit("c").alias("rec"), "request_id", "ts", "user_id", "kind",
-            F.coalesce("class_exists", F.lit(False)).alias("class_exists"), "capacity", "schedule_time",
-            F.lit(None).cast("long").alias("rows"))
-        touched = auth.select("class_id").distinct()
-        state_rows = self._seats(batch_id, touched).select(
-            "class_id", F.lit("s").alias("rec"), F.lit(None).cast("long").alias("request_id"),
-            F.lit(None).cast("timestamp_ntz").alias("ts"), F.col("member_id").alias("user_id"),
-            F.lit(None).cast("string").alias("kind"), F.lit(True).alias("class_exists"),
-            F.lit(None).cast("int").alias("capacity"), F.lit(None).cast("timestamp_ntz").alias("schedule_time"),
-            "rows")
-        folded = (state_rows.unionByName(cmd_rows).repartition("class_id")
-                  .sortWithinPartitions("class_id", F.col("rec").desc(), "ts", "request_id")
+        ready = store.write(pending.where(is_ready).join(users, "user_id", "left"), "ready", batch_id)
+        # Callers without a user, and paths that name no class, need no seats to be decided.
+        settled = (F.when(F.col("_known").isNull(), "unauthenticated")
+                   .when(F.col("class_id").isNull(), F.when(F.col("kind") == "book", "class_not_found").otherwise("no_booking")))
+        simple = ready.withColumn("outcome", settled).where(F.col("outcome").isNotNull())
+        seated = ready.where(settled.isNull())
+        classes = self.club.classes.select(F.col("id").alias("class_id"), "capacity", "schedule_time",
+                                           F.lit(True).alias("class_exists"))
+        commands = seated.join(classes, "class_id", "left").select(
+            "class_id", "kind", "ts", "request_id", "user_id", F.lit(0).cast("long").alias("rows"),
+            F.coalesce("class_exists", F.lit(False)).alias("class_exists"),
+            F.coalesce("capacity", F.lit(0)).alias("capacity"),
+            F.coalesce(F.col("schedule_time") <= F.col("ts"), F.lit(False)).alias("started"))
+        # Seats taken before carry no time, so they sort before the commands of their class.
+        seats = self._seats(batch_id, seated.select("class_id").distinct(), store).select(
+            "class_id", F.lit("seat").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("ts"),
+            F.lit(0).cast("long").alias("request_id"), F.col("member_id").alias("user_id"), "rows",
+            F.lit(True).alias("class_exists"), F.lit(0).alias("capacity"), F.lit(False).alias("started"))
+        folded = (seats.unionByName(commands).repartition("class_id")
+                  .sortWithinPartitions("class_id", F.col("ts").asc_nulls_first(), "request_id").drop("ts")
                   .mapInPandas(_seat_fold(), FOLD_OUT))
-        folded = self.store.write(folded, "folded", batch_id)
-        decided = (folded.where(F.col("record") == "outcome").select("request_id", "outcome")
-                   .join(auth.select("request_id", "user_id", "class_id", "kind"), "request_id"))
-        self.store.write_output(decided.unionByName(unauth).unionByName(late), "outcomes", batch_id)
-        booked = decided.where(F.col("outcome") == "booked").join(ready.select("request_id", "ts"), "request_id")
-        self.store.write_output(booked.select(F.col("user_id").alias("member_id"), "class_id",
-                                              F.col("ts").alias("booking_date")), "added", batch_id)
-        self.store.write_output(decided.where(F.col("outcome") == "cancelled").select(
+        folded = store.write(folded, "folded", batch_id)
+        decided = store.write(folded.where(F.col("record") == "outcome").select("request_id", "outcome")
+                              .join(seated, "request_id"), "decided", batch_id)
+        columns = OUTCOMES.fieldNames()
+        store.write_output(decided.select(columns).unionByName(simple.select(columns)).unionByName(late.select(columns)),
+                           "outcomes", batch_id)
+        store.write_output(decided.where(F.col("outcome") == "booked").select(
+            F.col("user_id").alias("member_id"), "class_id", F.col("ts").alias("booking_date")), "added", batch_id)
+        store.write_output(decided.where(F.col("outcome") == "cancelled").select(
             F.col("user_id").alias("member_id"), "class_id"), "removed", batch_id)
-        seats = folded.where(F.col("record") == "seat").select(
-            "class_id", "member_id", "rows", _class_bucket(F.col("class_id")).alias("cbucket"))
-        self.store.write_delta(seats, "seats", batch_id, "cbucket")
-        self.store.write(waiting, "pending", batch_id)
-        seen_next = seen.unionByName(fresh.select("request_id", "ts"))
-        if new_max is not None:
-            seen_next = seen_next.where(F.col("ts") >= F.lit(new_max - 2 * self.delay).cast("timestamp_ntz"))
-        self.store.write(seen_next, "seen", batch_id)
-        self.store.write_meta(batch_id, new_max, None)
+        store.write_delta(folded.where(F.col("record") != "outcome").select(
+            "class_id", "member_id", "rows", _class_bucket(F.col("class_id")).alias("cbucket")), "seats", batch_id, "cbucket")
+        store.write(pending.where(~is_ready), "pending", batch_id)
+        store.write_progress(batch_id, progress)
 
     def run(self) -> DataFrame:
-        run_available(stream_table(self.spark, self.club.folder, "request_log", self.max_files), self.base,
-                      self.handle)
-        self.handle(self.spark.createDataFrame([], self.club.request_log.schema),
-                    last_batch(self.spark, self.base) + 1, flush=True)
-        return self.store.outputs("outcomes", OUTCOMES)
+        """Process all available commands and return every outcome, with those still open as they stand."""
+        self.run_available()
+        return self.preview().outputs("outcomes", OUTCOMES)
 
 
 def booking_stream(spark: SparkSession, folder: str) -> DataFrame:

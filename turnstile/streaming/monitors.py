@@ -16,15 +16,11 @@ from pyspark.sql import types as T
 
 from turnstile.functions.time import whole_minutes
 from turnstile.operators.visits import daily_attendance_from_parts
-from turnstile.sources.tables import Club
-from turnstile.streaming.engine import (StateStore, distinct_new, flag_late, last_batch, new_stream_base,
-                                        run_available, stream_table)
+from turnstile.streaming.engine import DEFAULT_DELAY, Progress, StateStore, TableStream
 
-DEFAULT_DELAY = _dt.timedelta(hours=72)
 # Requests allowed per client and route: 50 in a clock hour, 200 in a calendar day.
 DEFAULT_LIMITS = {"hour": 50, "day": 200}
 
-SEEN = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("ts", T.TimestampNTZType())])
 WINDOWS = T.StructType([T.StructField("client", T.StringType()), T.StructField("route", T.StringType()),
                         T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_size", T.StringType()),
                         T.StructField("requests", T.LongType())])
@@ -60,48 +56,32 @@ def breaches(windows: DataFrame, limits: dict[str, int]) -> DataFrame:
                     (F.col("requests") - limit).cast("long").alias("excess")))
 
 
-class RateLimitStream:
+class RateLimitStream(TableStream):
     """Counts distinct commands per client, route and clock window; emits each window once it closes."""
 
-    def __init__(self, spark: SparkSession, folder: str, base: str | None = None, delay=DEFAULT_DELAY,
-                 limits=None):
-        self.spark = spark
-        self.club = Club(spark, folder)
-        self.base = base or new_stream_base(spark, "rate_limit_monitor")
-        self.store = StateStore(spark, self.base)
-        self.delay = delay
+    job = "rate_limit_monitor"
+
+    def __init__(self, spark: SparkSession, folder: str, base: str | None = None, delay: _dt.timedelta = DEFAULT_DELAY,
+                 max_files_per_trigger: int | None = None, limits: dict[str, int] | None = None):
+        super().__init__(spark, folder, base, delay, max_files_per_trigger)
         self.limits = limits or DEFAULT_LIMITS
 
-    def handle(self, batch: DataFrame, batch_id: int, flush: bool = False) -> None:
-        prev = batch_id - 1
-        carried, _ = self.store.read_meta(prev) if prev >= 0 else (None, None)
-        seen = self.store.read("seen", prev, SEEN)
-        fresh = distinct_new(batch.select("request_id", "ts", "received_at", "client", "route"), seen)
-        fresh = self.store.write(flag_late(fresh, carried, self.delay), "fresh", batch_id)
-        top = fresh.agg(F.max("ts")).collect()[0][0]
-        new_max = max([t for t in (carried, top) if t is not None], default=None)
-        counts = request_counts(fresh.where(~F.col("late")))
-        windows = (self.store.read("windows", prev, WINDOWS).unionByName(counts)
+    def apply(self, batch: DataFrame, batch_id: int, store: StateStore, final: bool) -> None:
+        fresh, progress = self.take_new(batch.select("request_id", "ts", "received_at", "client", "route"),
+                                        batch_id, store)
+        windows = (store.read("windows", batch_id - 1, WINDOWS).unionByName(request_counts(fresh.where(~F.col("late"))))
                    .groupBy("client", "route", "window_start", "window_size")
                    .agg(F.sum("requests").cast("long").alias("requests")))
-        if flush or new_max is None:
-            closed = F.lit(True)
-        else:
-            closed = window_end(F.col("window_start"), F.col("window_size")) <= F.lit(new_max - self.delay).cast("timestamp_ntz")
-        windows = self.store.write(windows.withColumn("_closed", closed), "windows_tmp", batch_id)
-        self.store.write_output(breaches(windows.where("_closed"), self.limits), "breaches", batch_id)
-        self.store.write(windows.where(~F.col("_closed")).drop("_closed"), "windows", batch_id)
-        seen_next = seen.unionByName(fresh.select("request_id", "ts"))
-        if new_max is not None:
-            seen_next = seen_next.where(F.col("ts") >= F.lit(new_max - 2 * self.delay).cast("timestamp_ntz"))
-        self.store.write(seen_next, "seen", batch_id)
-        self.store.write_meta(batch_id, new_max, None)
+        closed = window_end(F.col("window_start"), F.col("window_size")) <= self.cutoff(progress, final)
+        windows = store.write(windows.withColumn("_closed", F.coalesce(closed, F.lit(False))), "counted", batch_id)
+        store.write_output(breaches(windows.where("_closed"), self.limits), "breaches", batch_id)
+        store.write(windows.where(~F.col("_closed")).drop("_closed"), "windows", batch_id)
+        store.write_progress(batch_id, progress)
 
     def run(self) -> DataFrame:
-        run_available(stream_table(self.spark, self.club.folder, "request_log"), self.base, self.handle)
-        self.handle(self.spark.createDataFrame([], self.club.request_log.schema),
-                    last_batch(self.spark, self.base) + 1, flush=True)
-        return self.store.outputs("breaches", BREACHES)
+        """Process all available commands; return the closed windows above a limit, and the open ones that are already."""
+        self.run_available()
+        return self.preview().outputs("breaches", BREACHES)
 
 
 def rate_limit_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,32 +97,27 @@ DAYS = T.StructType([T.StructField("date", T.DateType()), T.StructField("unique_
                      T.StructField("closed_visits", T.LongType())])
 
 
-class DailyAttendanceStream:
+class DailyAttendanceStream(TableStream):
     """Keeps the per-day attendance report current as visit rows arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str, base: str | None = None, max_files_per_trigger=None):
-        self.spark = spark
-        self.club = Club(spark, folder)
-        self.base = base or new_stream_base(spark, "daily_attendance_stream")
-        self.store = StateStore(spark, self.base)
-        self.max_files = max_files_per_trigger
+    job = "daily_attendance_stream"
+    table = "attendance"
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        prev = batch_id - 1
+    def apply(self, batch: DataFrame, batch_id: int, store: StateStore, final: bool) -> None:
         rows = batch.where(F.col("check_in_time").isNotNull()).select(
             F.to_date("check_in_time").alias("date"), "member_id",
             F.when(F.col("check_out_time").isNotNull(), whole_minutes("check_in_time", "check_out_time")).alias("m"))
-        rows = self.store.write(rows, "rows_tmp", batch_id)
+        rows = store.write(rows, "rows_tmp", batch_id)
         batch_pairs = rows.select("date", "member_id").distinct()
         # Earlier batches' pairs, read only for the days this batch touches (partition pruning).
-        earlier = (self.store.read_deltas("pairs", batch_id, PAIRS)
+        earlier = (store.read_deltas("pairs", batch_id, PAIRS)
                    .join(batch_pairs.select("date").distinct(), "date", "left_semi").select("date", "member_id"))
         new_pairs = batch_pairs.join(earlier, ["date", "member_id"], "left_anti")
         unique = new_pairs.groupBy("date").agg(F.count(F.lit(1)).alias("d_unique"))
         delta = (rows.groupBy("date").agg(F.count(F.lit(1)).alias("d_total"), F.sum("m").alias("d_minutes"),
                                            F.count("m").alias("d_closed"))
                  .join(unique, "date", "left"))
-        days = self.store.read("days", prev, DAYS).join(delta, "date", "full_outer")
+        days = store.read("days", batch_id - 1, DAYS).join(delta, "date", "full_outer")
 
         def plus(a: str, b: str) -> F.Column:
             return (F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))).cast("long")
@@ -151,14 +126,13 @@ class DailyAttendanceStream:
                            F.when(F.col("minutes_total").isNull() & F.col("d_minutes").isNull(), F.lit(None))
                             .otherwise(plus("minutes_total", "d_minutes")).cast("long").alias("minutes_total"),
                            plus("closed_visits", "d_closed").alias("closed_visits"))
-        self.store.write(days, "days", batch_id)
-        self.store.write_delta(new_pairs, "pairs", batch_id, "date")
-        self.store.write_meta(batch_id, None, None)
+        store.write(days, "days", batch_id)
+        store.write_delta(new_pairs, "pairs", batch_id, "date")
+        store.write_progress(batch_id, Progress())
 
     def run(self) -> DataFrame:
-        run_available(stream_table(self.spark, self.club.folder, "attendance", self.max_files), self.base, self.handle)
-        last = last_batch(self.spark, self.base)
-        return daily_attendance_from_parts(self.store.read("days", last, DAYS))
+        self.run_available()
+        return daily_attendance_from_parts(self.store.read("days", self.store.last_batch(), DAYS))
 
 
 def daily_attendance_stream(spark: SparkSession, folder: str) -> DataFrame:

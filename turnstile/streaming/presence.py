@@ -1,17 +1,13 @@
 """Live presence: check-in and check-out commands run continuously into visits.
 
 Each micro-batch drops redelivered copies, marks late commands, and adds the rest to
-the pending commands. Pending commands whose ts is below the largest ts seen minus
-the delay can no longer be preceded by a later arrival; they are applied per member
-in (ts, request_id) order with the batch ``build_visits`` job, on top of the open
-visits kept as state. When the input is exhausted the remaining pending commands
-are applied as well.
+the pending commands. Pending commands that no later arrival can precede are applied per
+member in (ts, request_id) order with the batch ``build_visits`` job, on top of the open
+visits kept as state.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,16 +15,11 @@ from pyspark.sql import types as T
 from turnstile.functions.ordering import minute_bucket, rank_in_order
 from turnstile.operators.commands_visits import build_visits
 from turnstile.sources import commands as C
-from turnstile.sources.tables import Club
-from turnstile.streaming.engine import (StateStore, distinct_new, flag_late, last_batch, new_stream_base,
-                                        run_available, stream_table)
-
-DEFAULT_DELAY = _dt.timedelta(hours=72)
+from turnstile.streaming.engine import StateStore, TableStream
 
 PENDING = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
                         T.StructField("received_at", T.TimestampNTZType()), T.StructField("user_id", T.LongType()),
                         T.StructField("kind", T.StringType())])
-SEEN = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("ts", T.TimestampNTZType())])
 OPEN = T.StructType([T.StructField("id", T.LongType()), T.StructField("member_id", T.LongType()),
                      T.StructField("check_in_time", T.TimestampNTZType()),
                      T.StructField("check_out_time", T.TimestampNTZType())])
@@ -37,92 +28,62 @@ OUTCOMES = T.StructType([T.StructField("request_id", T.LongType()), T.StructFiel
 CLOSES = T.StructType([T.StructField("id", T.LongType()), T.StructField("check_out_time", T.TimestampNTZType())])
 
 
-class PresenceStream:
+class PresenceStream(TableStream):
     """One run of the live presence stream over a folder's command log."""
 
-    def __init__(self, spark: SparkSession, folder: str, base: str | None = None, delay=DEFAULT_DELAY,
-                 max_files_per_trigger: int | None = None):
-        self.spark = spark
-        self.max_files = max_files_per_trigger
-        self.club = Club(spark, folder)
-        self.base = base or new_stream_base(spark, "live_presence_stream")
-        self.store = StateStore(spark, self.base)
-        self.delay = delay
-
-    def _open(self, version: int) -> DataFrame:
-        if version < 0:
-            return self.club.attendance.where(F.col("check_out_time").isNull())
-        return self.store.read("open", version, OPEN)
+    job = "live_presence_stream"
 
-    def _meta(self, version: int):
-        """(largest ts seen, largest visit id) after batch ``version``; before the first, from storage."""
-        if version < 0:
-            return None, self.club.attendance.select(F.max("id")).collect()[0][0] or 0
-        return self.store.read_meta(version)
-
-    def handle(self, batch: DataFrame, batch_id: int, flush: bool = False) -> None:
+    def apply(self, batch: DataFrame, batch_id: int, store: StateStore, final: bool) -> None:
         prev = batch_id - 1
-        carried, max_id = self._meta(prev)
-        seen = self.store.read("seen", prev, SEEN)
         cmds = batch.where(F.col("route").isin(C.CHECK_IN, C.CHECK_OUT)).select(
             "request_id", "ts", "received_at", "user_id",
             F.when(F.col("route") == C.CHECK_IN, "in").otherwise("out").alias("kind"))
-        fresh = distinct_new(cmds, seen)
-        fresh = self.store.write(flag_late(fresh, carried, self.delay), "fresh", batch_id)
-        top = fresh.agg(F.max("ts")).collect()[0][0]
-        new_max = max([t for t in (carried, top) if t is not None], default=None)
+        fresh, progress = self.take_new(cmds, batch_id, store)
+        if prev < 0:
+            opened_now = self.club.attendance.where(F.col("check_out_time").isNull())
+            max_id = self.club.attendance.select(F.max("id")).collect()[0][0] or 0
+        else:
+            opened_now, max_id = store.read("open", prev, OPEN), progress.max_id
         late = fresh.where("late").select("request_id", "user_id", "kind", F.lit("late").alias("outcome"))
-        pending = self.store.read("pending", prev, PENDING).unionByName(
+        pending = store.read("pending", prev, PENDING).unionByName(
             fresh.where(~F.col("late")).select(*PENDING.fieldNames()))
-        if flush or new_max is None:
-            ready, waiting = pending, pending.limit(0)
-        else:
-            wm = F.lit(new_max - self.delay).cast("timestamp_ntz")
-            ready, waiting = pending.where(F.col("ts") < wm), pending.where(F.col("ts") >= wm)
+        is_ready = F.coalesce(F.col("ts") < self.cutoff(progress, final), F.lit(False))
+        ready, waiting = pending.where(is_ready), pending.where(~is_ready)
         users = self.club.users.select(F.col("id").alias("_uid"), F.lit(True).alias("caller_known"))
         ready = (ready.join(users, F.col("user_id") == F.col("_uid"), "left").drop("_uid")
                  .withColumn("caller_known", F.coalesce("caller_known", F.lit(False))))
-        opened_now = self._open(prev)
-        applied = self.store.write(build_visits(ready, opened_now), "applied", batch_id)
+        applied = store.write(build_visits(ready, opened_now), "applied", batch_id)
         outcomes = applied.select("request_id", "user_id", "kind", "outcome").unionByName(late)
-        self.store.write_output(outcomes, "outcomes", batch_id)
+        store.write_output(outcomes, "outcomes", batch_id)
         closes = applied.where(F.col("closes_id").isNotNull()).select(F.col("closes_id").alias("id"),
                                                                      F.col("ts").alias("check_out_time"))
-        self.store.write_output(closes, "closes", batch_id)
+        store.write_output(closes, "closes", batch_id)
         new_visits = applied.where(F.col("outcome") == "checked_in").select(
             "request_id", "ts", F.col("user_id").alias("member_id"), F.col("ts").alias("check_in_time"),
             F.col("closed_at").alias("check_out_time"))
         new_visits = rank_in_order(new_visits, [], [F.col("ts"), F.col("request_id")], minute_bucket("ts"), "_r")
         new_visits = new_visits.select((F.lit(max_id).cast("long") + F.col("_r")).alias("id"), "member_id",
                                        "check_in_time", "check_out_time")
-        written = self.store.write(new_visits, "visits_tmp", batch_id)
-        self.store.write_output(written, "visits", batch_id)
+        written = store.write(new_visits, "visits_tmp", batch_id)
+        store.write_output(written, "visits", batch_id)
         still_open = (opened_now.select("id", "member_id", "check_in_time", "check_out_time")
                       .join(closes.select("id"), "id", "left_anti")
                       .unionByName(written.where(F.col("check_out_time").isNull())))
-        self.store.write(still_open, "open", batch_id)
-        self.store.write(waiting, "pending", batch_id)
-        keep_from = (new_max - 2 * self.delay) if new_max is not None else None
-        seen_next = seen.unionByName(fresh.select("request_id", "ts"))
-        if keep_from is not None:
-            seen_next = seen_next.where(F.col("ts") >= F.lit(keep_from).cast("timestamp_ntz"))
-        self.store.write(seen_next, "seen", batch_id)
+        store.write(still_open, "open", batch_id)
+        store.write(waiting, "pending", batch_id)
         top_id = written.agg(F.max("id")).collect()[0][0]
-        self.store.write_meta(batch_id, new_max, max(max_id or 0, top_id or 0))
+        store.write_progress(batch_id, progress._replace(max_id=max(max_id, top_id or 0)))
 
     def run(self) -> DataFrame:
-        """Process all available commands, apply what is still pending, return every outcome."""
-        run_available(stream_table(self.spark, self.club.folder, "request_log", self.max_files), self.base,
-                      self.handle)
-        last = last_batch(self.spark, self.base)
-        empty = self.spark.createDataFrame([], self.club.request_log.schema)
-        self.handle(empty, last + 1, flush=True)
-        return self.store.outputs("outcomes", OUTCOMES)
+        """Process all available commands and return every outcome, with those still open as they stand."""
+        self.run_available()
+        return self.preview().outputs("outcomes", OUTCOMES)
 
     def attendance(self) -> DataFrame:
         """Stored attendance with every visit the stream opened and closed."""
-        closes = self.store.outputs("closes", CLOSES).select("id", F.col("check_out_time").alias("_closed"))
-        visits = self.store.outputs("visits", OPEN)
+        store = self.preview()
+        closes = store.outputs("closes", CLOSES).select("id", F.col("check_out_time").alias("_closed"))
+        visits = store.outputs("visits", OPEN)
         base = self.club.attendance.unionByName(visits)
         return (base.join(closes, "id", "left")
                 .withColumn("check_out_time", F.coalesce("check_out_time", "_closed")).drop("_closed"))
