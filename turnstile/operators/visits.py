@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.functions.ordering import hour_bucket, max_before, minute_bucket, prefix_sum
 from turnstile.functions.time import (DEFAULT_AS_OF, as_date, as_datetime, day_range,
                                       hours_minutes_label, ts_lit, whole_millis, whole_minutes,
                                       whole_seconds)
@@ -226,3 +227,79 @@ SELECT weekday, hour, count(*) AS visits, count(DISTINCT member_id) AS visitors,
             AS DECIMAL(14,2)) AS avg_minutes
 FROM v GROUP BY weekday, hour
 """
+
+
+def peak_presence(attendance: DataFrame) -> DataFrame:
+    """Per day: the most members inside at one moment, and the first moment with that many.
+
+    Only closed visits that last count. A visit over midnight counts on each day it reaches, and a
+    member with overlapping visits counts once: each visit adds only the time after all earlier ones.
+    """
+    a = attendance.where(F.col("check_out_time") > F.col("check_in_time"))
+    a = max_before(a.select("id", "member_id", "check_in_time", "check_out_time"), ["member_id"],
+                   [F.col("check_in_time"), F.col("id")], F.col("check_out_time"), hour_bucket("check_in_time"), "covered")
+    stays = (a.select(F.greatest("check_in_time", "covered").alias("start"), F.col("check_out_time").alias("end"))
+             .where("start < end"))
+    last_day = F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = stays.select("start", "end", F.explode(F.sequence(F.to_date("start"), last_day)).alias("date"))
+    midnight = F.col("date").cast("timestamp_ntz")
+    change = F.explode(F.array(F.struct(F.greatest("start", midnight).alias("at"), F.lit(1).alias("n")),
+                               F.struct(F.col("end").alias("at"), F.lit(-1).alias("n"))))
+    changes = (days.select("date", change.alias("c")).where(F.to_date("c.at") == F.col("date"))
+               .groupBy("date", F.col("c.at").alias("at")).agg(F.sum("c.n").alias("n")))
+    inside = prefix_sum(changes, ["date"], [F.col("at")], F.col("n"), minute_bucket("at"), "inside")
+    return (inside.groupBy("date").agg(F.min(F.struct((-F.col("inside")).alias("n"), "at")).alias("peak"))
+            .select("date", (-F.col("peak.n")).cast("long").alias("peak_members"), F.col("peak.at").alias("peak_at")))
+
+
+def booked_attendance(classes: DataFrame, class_bookings: DataFrame, attendance: DataFrame, minutes: int = 60,
+                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each booked member of every class that has ended: were they in the club during it?
+
+    A visit without check-out counts for classes that start on its day. Instead of pairing a
+    member's classes with their visits, each class looks up how long the visits begun before its
+    end have lasted: closed and open ones apart, since the latter count on their own day only.
+    """
+    end = F.col("schedule_time") + F.make_dt_interval(mins=F.lit(minutes))
+    held = classes.select(F.col("id").alias("class_id"), "schedule_time", end.alias("end")).where(
+        F.col("end") <= ts_lit(as_datetime(as_of)))
+    booked = class_bookings.select("class_id", "member_id").distinct().join(held, "class_id")
+
+    def next_midnight(ts: str) -> F.Column:
+        return F.date_add(F.to_date(ts), 1).cast("timestamp_ntz")
+    lookups = F.explode(F.array(F.struct(F.lit(False).alias("open"), F.col("end").alias("at")),
+                                F.struct(F.lit(True).alias("open"), F.least("end", next_midnight("schedule_time")).alias("at"))))
+    asked = booked.withColumn("l", lookups).select("member_id", "l.open", "l.at", F.lit(0).alias("visit"), "class_id",
+                                                   "schedule_time", F.lit(None).cast("timestamp_ntz").alias("until"))
+    visits = attendance.where(F.col("check_in_time").isNotNull()
+                              & F.coalesce(F.col("check_out_time") >= F.col("check_in_time"), F.lit(True))).select(
+        "member_id", F.col("check_out_time").isNull().alias("open"), F.col("check_in_time").alias("at"),
+        F.lit(1).alias("visit"), F.lit(None).cast("long").alias("class_id"),
+        F.lit(None).cast("timestamp_ntz").alias("schedule_time"),
+        F.coalesce("check_out_time", next_midnight("check_in_time")).alias("until"))
+    # At equal times lookups come first: a visit that begins as the class ends does not count.
+    found = max_before(asked.unionByName(visits), ["member_id", "open"], [F.col("at"), F.col("visit"), F.col("class_id")],
+                       F.col("until"), hour_bucket("at"), "inside_until")
+    return (found.where(F.col("visit") == 0).groupBy("class_id", "member_id", "schedule_time")
+            .agg(F.coalesce(F.bool_or(F.col("inside_until") > F.col("schedule_time")), F.lit(False)).alias("attended")))
+
+
+PEAK_PRESENCE_SQL = """
+WITH v AS (SELECT member_id, check_in_time AS i, check_out_time AS o FROM attendance WHERE check_out_time > check_in_time),
+moments AS (SELECT i AS t FROM v UNION
+            SELECT unnest(generate_series(date_trunc('day', i) + INTERVAL 1 DAY, o - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) FROM v),
+inside AS (SELECT t, count(DISTINCT member_id) AS n FROM moments JOIN v ON i <= t AND t < o GROUP BY t)
+SELECT CAST(t AS DATE) AS date, n AS peak_members, t AS peak_at FROM inside
+QUALIFY row_number() OVER (PARTITION BY CAST(t AS DATE) ORDER BY n DESC, t) = 1
+"""
+
+BOOKED_ATTENDANCE_SQL = """
+WITH b AS (SELECT DISTINCT class_id, member_id, schedule_time, schedule_time + INTERVAL 1 HOUR AS ends
+           FROM class_bookings JOIN classes c ON c.id = class_id
+           WHERE schedule_time + INTERVAL 1 HOUR <= TIMESTAMP '2024-11-20 12:00:00'),
+seen AS (SELECT DISTINCT class_id, b.member_id FROM b JOIN attendance a ON a.member_id = b.member_id AND check_in_time < ends
+         WHERE (check_out_time > schedule_time AND check_out_time >= check_in_time)
+            OR (check_out_time IS NULL AND CAST(check_in_time AS DATE) = CAST(schedule_time AS DATE)))
+SELECT b.class_id, b.member_id, schedule_time, seen.class_id IS NOT NULL AS attended
+FROM b LEFT JOIN seen ON seen.class_id = b.class_id AND seen.member_id = b.member_id
+"""

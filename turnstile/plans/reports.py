@@ -249,3 +249,25 @@ def trainer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per trainer and week (Monday start): classes taught, seats offered and seats booked."""
     c = Club(spark, folder)
     return classes.trainer_load(c.classes, c.class_bookings)
+
+
+def membership_lapses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: members whose paid access ended for good, beside the members it began with."""
+    return memberships.membership_lapses(Club(spark, folder).memberships)
+
+
+def access_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """People whose stored access disagrees with their running membership terms."""
+    c = Club(spark, folder)
+    return memberships.access_reconciliation(c.users, c.memberships)
+
+
+def peak_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: the most members inside at one moment, and when that was first reached."""
+    return visits.peak_presence(Club(spark, folder).attendance)
+
+
+def booked_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """For every class held, which booked members were in the club during it."""
+    c = Club(spark, folder)
+    return visits.booked_attendance(c.classes, c.class_bookings, c.attendance)
