@@ -56,20 +56,19 @@ def payment_history(payments: DataFrame, payment_methods: DataFrame) -> DataFram
 
 def recent_and_pending_payment(payments: DataFrame, payment_methods: DataFrame) -> DataFrame:
     """Per user: the newest payment of any status and the newest Pending one (NULLs if none)."""
-    j = payments_with_cards(payments, payment_methods)
-    rank = [F.col("transaction_date").isNotNull(), F.col("transaction_date"), F.col("id")]
-    payload = [F.col("id").alias("pid"), F.to_date("transaction_date").alias("pdate"), "amount",
-               card_label("card_last4").alias("label")]
-    row = F.struct(F.struct(*rank).alias("k"), F.struct(*payload).alias("p"))
-    agg = j.groupBy("user_id").agg(
-        F.max(row).alias("recent"),
-        F.max(F.when(F.col("status") == "Pending", row)).alias("pending"))
-    return agg.select(
-        "user_id",
-        F.col("recent.p.pid").alias("recent_id"), F.col("recent.p.pdate").alias("recent_date"),
-        F.col("recent.p.amount").alias("recent_amount"), F.col("recent.p.label").alias("recent_card_label"),
-        F.col("pending.p.pid").alias("pending_id"), F.col("pending.p.pdate").alias("pending_date"),
-        F.col("pending.p.amount").alias("pending_amount"), F.col("pending.p.label").alias("pending_card_label"))
+    row = F.struct(F.struct(F.col("transaction_date").isNotNull(), "transaction_date", "id").alias("rank"),
+                   "amount", "payment_method_id")
+    picked = payments.groupBy("user_id").agg(F.max(row).alias("recent"),
+                                             F.max(F.when(F.col("status") == "Pending", row)).alias("pending"))
+    # Only the picked payments, two a user at most, look up their cards.
+    for name in ("recent", "pending"):
+        cards = payment_methods.select(F.col("id").alias(f"{name}_card"), card_label("card_last4").alias(f"{name}_label"))
+        picked = picked.join(cards, F.col(f"{name}.payment_method_id") == F.col(f"{name}_card"), "left")
+    return picked.select("user_id", *[
+        column.alias(f"{name}_{label}") for name in ("recent", "pending") for label, column in {
+            "id": F.col(f"{name}.rank.id"), "date": F.to_date(f"{name}.rank.transaction_date"),
+            "amount": F.col(f"{name}.amount"),
+            "card_label": F.col(f"{name}_label")}.items()])
 
 
 def saved_payment_methods(payment_methods: DataFrame) -> DataFrame:

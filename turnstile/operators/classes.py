@@ -91,16 +91,16 @@ def class_calendar(classes: DataFrame, year: int = 2024, month: int = 12, as_of=
     first = _dt.date(year, month, 1)
     last = _dt.date(year, month, calendar.monthrange(year, month)[1])
     c = _upcoming(classes, as_of).where(day_range("schedule_time", first, last))
-    per_day = (c.groupBy(F.to_date("schedule_time").alias("date"))
-                .agg(F.array_sort(F.collect_list(F.struct("schedule_time", "id"))).alias("cls"))
-                .select("date", F.transform("cls", lambda x: x["id"]).alias("class_ids")))
-    spark = classes.sparkSession
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
+    # Every day joins the classes as an empty row of its own, so one grouping gives the whole grid.
+    days = classes.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"),
+                                                F.lit(None).alias("cls"))
+    grid = (c.select(F.to_date("schedule_time").alias("date"), F.struct("schedule_time", "id").alias("cls")).unionByName(days)
+             .groupBy("date").agg(F.array_sort(F.collect_list("cls")).alias("cls")))
     weekday = (F.dayofweek("date") - 1)
     first_weekday = (F.dayofweek(F.lit(first)) - 1)
     week_row = F.floor((F.dayofmonth("date") - 1 + first_weekday) / 7) + 1
-    ids = F.coalesce(F.col("class_ids"), F.array().cast("array<bigint>"))
-    return days.join(F.broadcast(per_day), "date", "left").select(
+    ids = F.transform("cls", lambda x: x["id"])
+    return grid.select(
         "date", week_row.cast("int").alias("week_row"), weekday.cast("int").alias("weekday"),
         F.size(ids).cast("long").alias("class_count"), ids.alias("class_ids"))
 
