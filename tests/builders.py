@@ -6,12 +6,16 @@ All rows built here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
+import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from turnstile.session import output_root
 from turnstile.sources.schemas import SCHEMAS
+from turnstile.sources.tables import scan_table
 
 T0 = dt.datetime(2024, 12, 1, 9, 0, 0)
 
@@ -42,3 +46,8 @@ def command(rid: int, route: str, user_id: int | None, path: str, body=None, min
 
 def outcomes(df, key: str = "request_id", col: str = "outcome") -> dict:
     return {r[key]: r[col] for r in df.collect()}
+
+
+def written(spark: SparkSession, job: str, table: str) -> DataFrame:
+    """The snapshot of ``table`` that the last run of ``job`` wrote."""
+    return scan_table(spark, max(glob.glob(f"{output_root(spark)}/{job}/run-*"), key=os.path.getmtime), table)
