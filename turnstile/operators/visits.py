@@ -49,15 +49,16 @@ def daily_attendance_from_parts(parts: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_visitors(attendance: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per check-in day: estimated distinct visitors (HyperLogLog++, relative sd ``rsd``) and exact visits.
+def approx_daily_visitors(attendance: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per check-in day: estimated distinct visitors and exact visits.
 
-    The estimate needs a fixed-size sketch per day instead of a shuffle of every
+    A HyperLogLog sketch of ``2 ** log_buckets`` buckets has a standard error below one
+    percent, and is all but exact on quiet days. The estimate needs a fixed-size sketch per day instead of a shuffle of every
     (day, member) pair, which is what makes it cheap over long histories.
     """
     a = attendance.where(F.col("check_in_time").isNotNull())
     return (a.groupBy(F.to_date("check_in_time").alias("date"))
-             .agg(F.approx_count_distinct("member_id", rsd).cast("double").alias("visitors_estimate"),
+             .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("member_id", log_buckets)), F.lit(0)).cast("double").alias("visitors_estimate"),
                   F.count(F.lit(1)).alias("visits")))
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnstile.operators import billing, ingest, loads, overview
+from turnstile.operators import billing, ingest, loads, overview, renewals
 from turnstile.session import new_run_dir
 from turnstile.sources.schemas import CLUB_TABLES
 from turnstile.functions.time import DEFAULT_AS_OF, ts_lit
-from turnstile.sources.snapshots import write_json_lines, write_parquet, write_snapshot
+from turnstile.sources.snapshots import write_json_lines, write_parquet, write_snapshot, write_snapshots
 from turnstile.sources.tables import Club, conform
 
 
@@ -105,6 +105,15 @@ def expire_members(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def renew_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    """Charge members with automatic payment whose access has just ended, and extend it."""
+    c = Club(spark, folder)
+    run = new_run_dir(spark, "renew_memberships")
+    out = write_parquet(renewals.renew_memberships(c.users, c.membership_types, c.payment_methods, c.payments), f"{run}/outcomes")
+    write_snapshots(renewals.apply_renewals({n: c.table(n) for n in ("payments", "memberships", "users")}, out), run)
+    return out.drop("months")
+
+
 def login_expiry_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Demote members at their first login after expiry, from the command log."""
     c = Club(spark, folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.operators import billing, classes, equipment, memberships, overview, profiles, quality, visits
+from turnstile.operators import billing, classes, equipment, memberships, overview, profiles, quality, retention, visits
 from turnstile.sources.tables import Club
 
 
@@ -15,7 +15,7 @@ def daily_attendance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """Per check-in day: estimated distinct visitors (HyperLogLog++, relative sd ``rsd``) and exact visits."""
+    """Per check-in day: estimated distinct visitors and exact visits."""
     return visits.approx_daily_visitors(Club(spark, folder).attendance)
 
 
@@ -194,7 +194,7 @@ def employee_tenure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def system_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """One row: members and trainers by role, distinct visitors on the day of ``as_of``, classes in"""
+    """One row: members and trainers by role, distinct visitors of the day, classes of the next 24 hours, recent payments."""
     c = Club(spark, folder)
     return overview.system_overview(c.users, c.attendance, c.classes, c.payments)
 
@@ -271,3 +271,9 @@ def booked_attendance(spark: SparkSession, folder: str) -> DataFrame:
     """For every class held, which booked members were in the club during it."""
     c = Club(spark, folder)
     return visits.booked_attendance(c.classes, c.class_bookings, c.attendance)
+
+
+def visit_dropout_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """For every recently active member, the probability of staying away for the next 30 days."""
+    c = Club(spark, folder)
+    return retention.visit_dropout_risk(c.attendance, c.class_bookings)
