@@ -14,7 +14,7 @@ import corpus_pipeline
 from turnstile.llm import repeated_spans
 from turnstile.llm.decontamination import benchmark_blocks, find_matches, hit_words, remove_contaminated
 from turnstile.llm.line_dedup import dedup_lines
-from turnstile.llm.line_frequency import line_frequency_rules, measure_texts
+from turnstile.llm.line_frequency import line_frequency_rules, measure_in_parts, measure_texts
 from turnstile.llm.main_text import extract_main_text
 from turnstile.llm.packing import best_fit_decreasing, fewest_bins, pack_documents
 from turnstile.llm.quality import fit_classifier, quality_score
@@ -119,6 +119,10 @@ def test_text_measures(spark):
     text = "a b c d e a b c d e\n#x é\n#x é\n \n "
     assert measure_texts(pa.array([None, text, ""])).to_pylist()[1] == {
         "n_words": 14, "word_chars": 16, "n_symbols": 2, "n_dup_lines": 1, "n_repeat_words": 10}
+    texts = pa.array([None, text, "", prose(200), text, None, prose(3), text])
+    for size in (1, 40, 1 << 20):
+        assert measure_in_parts(texts, part_bytes=size).equals(measure_texts(texts))
+    assert len(measure_in_parts(texts[:0])) == 0
 
 
 def test_benchmark_matches_do_not_depend_on_blocks(spark, docs, rows):

@@ -20,6 +20,7 @@ from turnstile.llm.lines import document_lines, without_lines
 from turnstile.session import cut_lineage
 
 SYMBOLS = b"#*$%&|<>"
+PART_BYTES = 4_000_000
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -101,12 +102,19 @@ def measure_texts(texts: pa.Array, window: int = 5) -> pa.StructArray:
         names=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"])
 
 
+def measure_in_parts(texts: pa.Array, window: int = 5, part_bytes: int = PART_BYTES) -> pa.Array:
+    """``measure_texts`` over runs of whole texts of about ``part_bytes``, to bound the memory of its arrays."""
+    filled = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(filled // part_bytes)) + 1).tolist(), len(texts)]
+    return pa.concat_arrays([measure_texts(texts[low:high], window) for low, high in zip(cuts, cuts[1:])])
+
+
 def text_measures(text: Column, window: int = 5) -> Column:
     """Column of ``measure_texts`` as a struct."""
     @F.arrow_udf(f"struct<{MEASURES.replace(' long', ': bigint')}>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield measure_texts(texts, window)
+            yield measure_in_parts(texts, window)
 
     return measure(text)
 
