@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from turnstile.llm import repeated_spans
+from turnstile.llm import packing, repeated_spans
 from turnstile.llm.decontamination import benchmark_blocks, find_matches, hit_words, remove_contaminated
 from turnstile.llm.line_dedup import dedup_lines
 from turnstile.llm.line_frequency import line_frequency_rules, measure_in_parts, measure_texts
@@ -149,6 +149,17 @@ def test_packing_keeps_every_token_and_capacity(docs, rows):
     assert best_fit_decreasing(lengths, 100)[0].max() + 1 == fewest_bins(lengths, 100) == 2
 
 
+def test_sequences_of_different_rounds_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_PARTITION", 40)
+    draw = random.Random(3)
+    docs = spark.createDataFrame([(i, "the " * draw.randint(20, 70)) for i in range(400)], "doc_id long, text string")
+    got = pack_documents(docs, capacity=128).toPandas()
+    for _, sequence in got.groupby("sequence_id"):
+        sequence = sequence.sort_values("offset")
+        assert sequence.offset.tolist() == [0, *np.cumsum(sequence.length)[:-1]] and sequence.length.sum() <= 128
+    assert len(got) == 400 and (got.sequence_id // 2**32 // 10).nunique() > 1  # ten partitions at most, several rounds
+
+
 def test_appending_a_shard_moves_rows_only_into_it(docs, rows):
     got = shard_documents(docs, 7).toPandas()
     assert len(got) == len(rows) and ((got.shard == got.grown_shard) | (got.grown_shard == 7)).all()

@@ -133,9 +133,16 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
-def _pack(pieces: DataFrame, capacity: int, turn: int) -> DataFrame:
-    """One round: deal pieces over partitions and pack each by best-fit decreasing."""
-    parts = max(1, -(-pieces.count() // PIECES_PER_PARTITION))
+def _parts(pieces: DataFrame) -> int:
+    return max(1, -(-pieces.count() // PIECES_PER_PARTITION))
+
+
+def _pack(pieces: DataFrame, capacity: int, turn: int, most_parts: int) -> DataFrame:
+    """One round: deal pieces over partitions and pack each by best-fit decreasing.
+
+    No round has more than ``most_parts`` partitions, so sequence ids are unique over all rounds.
+    """
+    parts = _parts(pieces)
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
@@ -143,7 +150,7 @@ def _pack(pieces: DataFrame, capacity: int, turn: int) -> DataFrame:
         bins, offsets = best_fit_decreasing(lengths, capacity)
         used = np.bincount(bins, lengths)
         return group[columns].assign(
-            sequence_id=((turn * parts + group.part.iloc[0]) << 32) + bins, offset=offsets,
+            sequence_id=((turn * most_parts + group.part.iloc[0]) << 32) + bins, offset=offsets,
             room=(capacity - used[bins]).astype(np.int64), gap=len(used) - fewest_bins(lengths, capacity))
 
     dealt = pieces.select(*columns, F.pmod(F.xxhash64(F.lit(turn), "doc_id", "piece", "ids_crc32"), F.lit(parts)).alias("part"))
@@ -160,7 +167,9 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer_file: str |
     rows. ``tokenizer_file`` defaults to word_bpe_49k.json in the folder TOKENIZER_DIR.
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    packed = cut_lineage(_pack(cut_lineage(tokenize_into_pieces(docs, capacity, file)), capacity, 0))
+    pieces = cut_lineage(tokenize_into_pieces(docs, capacity, file))
+    most_parts = _parts(pieces)
+    packed = cut_lineage(_pack(pieces, capacity, 0, most_parts))
     done = []
     for turn in range(1, rounds + 1):
         loose = F.col("gap") > 0, F.col("room") > 0
@@ -169,7 +178,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer_file: str |
         before = pool.groupBy("sequence_id").agg(F.max("room").alias("room")).agg(F.count("*"), F.sum("room")).first()
         if (before[1] or 0) < capacity:
             break
-        again = cut_lineage(_pack(pool, capacity, turn))
+        again = cut_lineage(_pack(pool, capacity, turn, most_parts))
         if again.agg(F.count_distinct("sequence_id")).first()[0] >= before[0]:
             break
         done.append(packed.where(~(loose[0] & loose[1])))
