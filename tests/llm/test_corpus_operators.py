@@ -87,6 +87,14 @@ def test_lines_go_if_an_earlier_line_is_within_one_edit(spark):
         assert got[i] == (None if text is None else "\n".join(left)), i
 
 
+def test_lines_go_if_one_short_word_differs_from_an_earlier_line(spark):
+    words = prose(30).split()
+    texts = [" ".join(w) for w in (words, [*words[:9], "replaced", *words[10:]], [*words[:20], "inserted", *words[20:]], words[1:], [*words, "appended"],
+                                   [*words[:9], "two", *words[10:20], "changes", *words[21:]], [*words[:3], "long" * 30, *words[4:]])]
+    got = {r["row"]["doc_id"]: r["text"] for r in dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(7)] == [texts[0], "", "", "", "", texts[5], texts[6]]
+
+
 def test_repeated_spans_match_a_count_of_every_window(docs, rows, monkeypatch):
     texts = [(r["text"] or "").encode() for r in rows]
     windows = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
