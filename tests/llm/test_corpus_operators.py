@@ -73,17 +73,16 @@ def _within_one_edit(a: str, b: str) -> bool:
 
 def test_lines_go_if_an_earlier_line_is_within_one_edit(spark):
     line = prose(40)
-    texts = [line, line + "!", line[:5] + line[6:], line[:100] + "?" + line[101:], "?" + line[1:], line + "!!", "short", "short",
+    texts = [line, line + "!", line[:5] + line[6:], line[:100] + "?" + line[101:], "?" + line[1:], line + "!!", "short", "short", "shorn", "a\n\r\n\n\r\na",
              line[:50] + "\n" + line[:50], prose(30) + "\n" + prose(20), None, ""]
     got = {r["row"]["doc_id"]: r["text"] for r in dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     seen: list[str] = []
     for i, text in enumerate(texts):
         left = []
         for piece in (text or "").split("\n"):
-            if len(piece) < 20 or not any(_within_one_edit(piece, s) for s in seen):
+            if not piece.strip() or piece not in seen and (len(piece) < 20 or not any(len(s) >= 20 and _within_one_edit(piece, s) for s in seen)):
                 left.append(piece)
-            if len(piece) >= 20:
-                seen.append(piece)
+            seen.append(piece)
         assert got[i] == (None if text is None else "\n".join(left)), i
 
 

@@ -122,22 +122,24 @@ def _almost_equal(lines: DataFrame, unit: Unit, word_share: float) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_chars: int = 20, word_share: float = 0.2) -> DataFrame:
     """Positions (document, at) and sizes (chars) of lines that equal or almost equal an earlier line.
 
-    Lines are compared without leading and trailing blanks; those of fewer than
-    ``min_chars`` characters recur by chance and are left alone. Earlier means a smaller
+    Lines are compared without leading and trailing blanks, and empty ones stay. Those of
+    fewer than ``min_chars`` characters go only if they equal an earlier one, since a changed
+    character or word often makes another line of them. Earlier means a smaller
     doc_id, then a smaller position; rows that share a doc_id are ordered by the hash of
     their text. A line goes if any earlier line is that close, whether or not that one stays.
     A changed word counts if it has at most ``word_share`` as many characters as the rest of its line.
     """
     lines = (document_lines(docs).select("document", "at", F.char_length("line").alias("chars"), F.trim("line").alias("line"))
-             .withColumn("length", F.char_length("line")).where(F.col("length") >= min_chars)
-             .withColumn("hash", F.xxhash64("line")).withColumn("n_words", F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit(""))) + 1))
+             .withColumn("length", F.char_length("line")).where(F.col("line").rlike(r"(?U)\S"))
+             .withColumn("hash", F.xxhash64("line")))
     place = F.struct("document", "at")
     firsts = lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("times"))
+    long = lines.where(F.col("length") >= min_chars).withColumn("n_words", F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
     by_characters = _halves("length", lambda n: F.left("line", n), lambda n: F.right("line", n))
     by_words = _halves("n_words", _words, lambda n: _words(-n))
     keys = F.posexplode(F.array(*by_characters, *by_words)).alias("kind", "key")
-    filter_ = F.broadcast(cut_lineage(presence_filter(_contested(lines.select("hash", keys)))))
-    near = (lines.select("hash", "line", "length", place.alias("first"), keys)
+    filter_ = F.broadcast(cut_lineage(presence_filter(_contested(long.select("hash", keys)))))
+    near = (long.select("hash", "line", "length", place.alias("first"), keys)
             .withColumn("word", filter_word(F.col("key"))).join(filter_, "word")
             .where(may_contain()).withColumn("whole", F.col("kind") >= len(by_characters))
             .groupBy("hash").agg(F.min("first").alias("first"), F.any_value("line").alias("line"), F.any_value("length").alias("length"),
