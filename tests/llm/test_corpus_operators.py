@@ -194,6 +194,14 @@ def test_main_text_leaves_page_furniture_out():
     assert extract_main_text(None) == extract_main_text("") == ""
 
 
+def test_main_text_survives_wrappers_that_look_like_furniture():
+    text, notice = "The cat sat on the mat and it was good for all of us.", '<div class="cookie">We use it for all of you and us.</div>'
+    comments = '<section class="comments"><article><p>It was a good one and I like it so much.</p></article></section>'
+    assert extract_main_text(f'{notice}<div class="site has-sidebar"><article><p>{text}</p>{comments}</article></div>') == text
+    assert extract_main_text(f'<body><form id="f"><div class="menu"><a href=1>Home</a></div><p>{text}</p></form></body>') == text
+    assert extract_main_text(f'<article><header class="entry-header"><h1>Title</h1></header><p>{text}</p></article>') == f"Title {text}"
+
+
 def test_quality_is_learned_from_labels(spark):
     good, bad = [prose(80) for _ in range(80)], [prose(80).upper().replace(" ", "!! ") for _ in range(80)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*good, *bad, None, ""])], "doc_id long, text string")

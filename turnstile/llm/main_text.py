@@ -3,7 +3,7 @@
 A page is cut into blocks at its block-level tags. The first pass decides the clear
 blocks: running text has enough words and stop words and few linked characters, while
 navigation and other page furniture is known by its element, its class names or its
-links. The second pass gives every undecided, mostly short, block the label of the
+links. Names and forms that enclose the main text itself mark nothing. The second pass gives every undecided, mostly short, block the label of the
 nearest decided block of the same part of the page.
 """
 
@@ -37,12 +37,16 @@ een het niet van voor zijn
 """.split())
 
 # Elements that never hold article text.
-FURNITURE = frozenset("nav footer aside form button dialog menu select".split())
+FURNITURE = frozenset("nav footer aside button dialog menu select".split())
 # Words in class, id or role that mark page furniture.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?|"
     r"sidebar|side|footer|masthead|header|comments?|disqus|replies|respond|related|recommend\w*|share|sharing|social|newsletter|"
     r"subscribe|login|signup|search|pagination|pager|widget|complementary|contentinfo|navigation)(?=$|[\s_-])", re.I)
+# Names that mark the top of a page, but a title inside an article.
+TOP_NAMES = re.compile(r"(?:^|(?<=[\s_-]))(?:header|masthead|banner)(?=$|[\s_-])", re.I)
+# Marks give way if they hold so many times the running text that is free of marks.
+WRAPPER_TIMES = 10
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 ARTICLE = frozenset(["article", "main"])
@@ -69,14 +73,39 @@ class Block:
     linked: int
     furniture: bool
     part: int
+    marks: frozenset[int] = frozenset()  # enclosing forms and elements with names of furniture
+
+
+def _settle_marks(blocks: list[Block], articles: dict[int, tuple[bool, frozenset[int]]]) -> set[int]:
+    """Make blocks furniture by their marks, except marks that enclose the main text; returns the articles outside furniture."""
+    running = [len(b.text) if first_pass(b) else 0 for b in blocks]
+    held: dict[int, int] = {}
+    for b, size in zip(blocks, running):
+        for mark in b.marks if size else ():
+            held[mark] = held.get(mark, 0) + size
+    void: set[int] = set()
+
+    def free_articles() -> set[int]:
+        return {part for part, (furniture, marks) in articles.items() if not furniture and marks <= void}
+
+    for mark in sorted(held, key=lambda m: (-held[m], m)):
+        free = sum(size for b, size in zip(blocks, running) if b.marks <= void)
+        if held[mark] <= free * (1 if articles and not free_articles() else WRAPPER_TIMES):
+            break
+        void.add(mark)
+    if not free_articles() and not any(size for b, size in zip(blocks, running) if b.marks <= void):
+        void |= next((marks for furniture, marks in articles.values() if not furniture), frozenset())
+    for b in blocks:
+        b.furniture = b.furniture or not b.marks <= void
+    return free_articles()
 
 
 def blocks_of(page: str) -> tuple[list[Block], set[int]]:
     """The text blocks of a page in order, and which parts of it are articles."""
     blocks: list[Block] = []
-    articles: set[int] = set()
-    # Open elements: tag, whether inside furniture, part of the page, whether inside a link.
-    stack: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+    articles: dict[int, tuple[bool, frozenset[int]]] = {}
+    # Open elements: tag, whether inside furniture, part of the page, whether inside a link, marks.
+    stack: list[tuple[str, bool, int, bool, frozenset[int]]] = [("", False, 0, False, frozenset())]
     depth: dict[str, int] = {}
     parts, pieces, linked = 1, [], 0
 
@@ -84,7 +113,7 @@ def blocks_of(page: str) -> tuple[list[Block], set[int]]:
         nonlocal pieces, linked
         text = " ".join("".join(pieces).split())
         if text:
-            blocks.append(Block(text, linked, stack[-1][1], stack[-1][2]))
+            blocks.append(Block(text, linked, stack[-1][1], stack[-1][2], stack[-1][4]))
         pieces, linked = [], 0
 
     def close(tag: str) -> None:
@@ -114,18 +143,22 @@ def blocks_of(page: str) -> tuple[list[Block], set[int]]:
             if tag in CLOSES_ITSELF and stack[-1][0] == tag:
                 close(tag)
             attributes = m[4] or m[7] or ""
-            _, furniture, part, link = stack[-1]
+            _, furniture, part, link, marks = stack[-1]
             if tag in ARTICLE:
                 part, parts = parts, parts + 1
-                articles.add(part)
+                articles[part] = furniture, marks
             elif not furniture and tag not in ("html", "body"):
                 names = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)) if attributes else ""
+                if part in articles:
+                    names = TOP_NAMES.sub("", names)
                 furniture = (tag in FURNITURE or tag == "header" and part not in articles
-                             or bool(names and FURNITURE_NAMES.search(names)) or bool(attributes and HIDDEN.search(attributes)))
-            stack.append((tag, furniture, part, link or tag == "a"))
+                             or bool(attributes and HIDDEN.search(attributes)))
+                if tag == "form" or names and FURNITURE_NAMES.search(names):
+                    marks |= {m.start()}
+            stack.append((tag, furniture, part, link or tag == "a", marks))
             depth[tag] = depth.get(tag, 0) + 1
     end_block()
-    return blocks, articles
+    return blocks, _settle_marks(blocks, articles)
 
 
 def first_pass(block: Block) -> bool | None:
