@@ -12,11 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.llm.alignment import align_tokens
 from turnstile.llm.decontamination import benchmark_blocks, find_matches, hit_words
 from turnstile.llm.line_dedup import dedup_lines
 from turnstile.llm.line_frequency import line_frequency_rules, text_measures
 from turnstile.llm.main_text import main_text
+from turnstile.llm.manifest import fold_proof, merkle_manifest, proof_digest, row_digest
 from turnstile.llm.packing import pack_documents
+from turnstile.llm.pieces import decode_pieces, encode_pieces
 from turnstile.llm.quality import fit_classifier, quality_score
 from turnstile.llm.repeated_spans import remove_repeated_spans
 from turnstile.llm.sharding import shard_documents
@@ -111,3 +114,31 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
     cut = remove_repeated_spans(_table(spark, folder, "documents"), 200)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document in a sentencepiece vocabulary, as digests of their ids and of the text that these give back."""
+    ids = encode_pieces(F.col("text"))
+    encoded = _table(spark, folder, "documents").select("doc_id", ids.alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2(decode_pieces(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its linked id pairs are."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = align_tokens(_table(spark, folder, "documents"), groups=digest)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still holds after a seventh of them was changed."""
+    docs = _table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = row_digest(*fields[:3], F.col("n_chars") + F.lit(1), F.col("text"))
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    proven = merkle_manifest(docs, row_digest(*fields), "lang", "doc_id", found=F.when(tampered, changed))
+    folded = proven.withColumn("folded_root", fold_proof(F.coalesce("found", "leaf"), F.col("proof")))
+    return folded.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
