@@ -3,7 +3,8 @@
 Each job computes one outcome per distinct command, writes the outcomes into a fresh
 run folder, builds the changed tables from the written outcomes (so nothing is
 computed twice and the new ids are fixed once) and writes them as new snapshots.
-It returns the outcomes read back from the files.
+It returns the outcomes read back from the files. The run's manifest is written last;
+with it, the run's folder can be read in place of the original tables.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from turnstile.operators import commands_accounts as acc
 from turnstile.operators import commands_billing as bill
 from turnstile.operators import commands_classes as cls
 from turnstile.operators import commands_visits as vis
+from turnstile.operators import replay
 from turnstile.session import new_run_dir
-from turnstile.sources.snapshots import write_parquet, write_snapshot, write_snapshots
+from turnstile.sources.commands import LOGIN
+from turnstile.sources.snapshots import store_changes, write_parquet
 from turnstile.sources.tables import Club
 
 
@@ -29,7 +32,7 @@ def book_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Admit booking commands in order while seats remain."""
     c = Club(spark, folder)
     run, out = _outcomes(spark, "book_classes", cls.book_classes(c.request_log, c.classes, c.class_bookings, c.users))
-    write_snapshot(cls.apply_bookings(c.class_bookings, out), run, "class_bookings")
+    store_changes(c, {"class_bookings": cls.apply_bookings(c.class_bookings, out)}, run)
     return out.select("request_id", "user_id", "class_id", "outcome")
 
 
@@ -38,7 +41,7 @@ def cancel_bookings(spark: SparkSession, folder: str) -> DataFrame:
     c = Club(spark, folder)
     run, out = _outcomes(spark, "cancel_bookings",
                          cls.cancel_bookings(c.request_log, c.classes, c.class_bookings, c.users))
-    write_snapshot(cls.apply_cancellations(c.class_bookings, out), run, "class_bookings")
+    store_changes(c, {"class_bookings": cls.apply_cancellations(c.class_bookings, out)}, run)
     return out.select("request_id", "user_id", "class_id", "outcome", "removed")
 
 
@@ -48,7 +51,7 @@ def delete_classes(spark: SparkSession, folder: str) -> DataFrame:
     run, out = _outcomes(spark, "delete_classes",
                          cls.delete_classes(c.request_log, c.classes, c.class_bookings, c.users))
     new_classes, new_bookings = cls.apply_class_deletions(c.classes, c.class_bookings, out)
-    write_snapshots({"classes": new_classes, "class_bookings": new_bookings}, run)
+    store_changes(c, {"classes": new_classes, "class_bookings": new_bookings}, run)
     return out.select("request_id", "class_id", "outcome", "bookings_removed")
 
 
@@ -56,7 +59,7 @@ def patch_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Apply trainers' class edits in order."""
     c = Club(spark, folder)
     run, out = _outcomes(spark, "patch_classes", cls.patch_classes(c.request_log, c.classes, c.users))
-    write_snapshot(cls.apply_patches(c.classes, out), run, "classes")
+    store_changes(c, {"classes": cls.apply_patches(c.classes, out)}, run)
     return out.select("request_id", "class_id", "outcome", "class_name", "schedule_time", "capacity")
 
 
@@ -69,7 +72,7 @@ def schedule_classes(spark: SparkSession, folder: str) -> DataFrame:
                            F.to_date("ts"))
     added = created.select("id", "class_name", "description", "trainer_id", "schedule_time", "capacity",
                            F.col("ts").alias("created_at"))
-    write_snapshot(c.classes.unionByName(added), run, "classes")
+    store_changes(c, {"classes": c.classes.unionByName(added)}, run)
     return out.select("request_id", "outcome", "trainer_id", "schedule_time")
 
 
@@ -78,7 +81,7 @@ def build_visits(spark: SparkSession, folder: str) -> DataFrame:
     c = Club(spark, folder)
     run, out = _outcomes(spark, "build_visits",
                          vis.build_visits(vis.visit_commands(c.request_log, c.users), c.attendance))
-    write_snapshot(vis.apply_visits(c.attendance, out), run, "attendance")
+    store_changes(c, {"attendance": vis.apply_visits(c.attendance, out)}, run)
     return out.select("request_id", "user_id", "kind", "outcome")
 
 
@@ -87,7 +90,7 @@ def register_users(spark: SparkSession, folder: str) -> DataFrame:
     c = Club(spark, folder)
     run, out = _outcomes(spark, "register_users", acc.register_users(c.request_log, c.users))
     tables = {n: c.table(n) for n in ("users", "payment_methods", "memberships", "payments")}
-    write_snapshots(acc.apply_registrations(tables, out), run)
+    store_changes(c, acc.apply_registrations(tables, out), run)
     return out.select("request_id", "outcome", "role", "amount", "membership_expiry")
 
 
@@ -95,7 +98,7 @@ def change_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Apply admin role changes in order."""
     c = Club(spark, folder)
     run, out = _outcomes(spark, "change_roles", acc.change_roles(c.request_log, c.users))
-    write_snapshot(acc.apply_role_changes(c.users, out), run, "users")
+    store_changes(c, {"users": acc.apply_role_changes(c.users, out)}, run)
     return out.select("request_id", "target_user_id", "outcome", "old_role", "new_role")
 
 
@@ -109,7 +112,7 @@ def delete_users(spark: SparkSession, folder: str) -> DataFrame:
     c = Club(spark, folder)
     run, out = _outcomes(spark, "delete_users", acc.delete_users(c.request_log, _all_tables(c)))
     gone = out.where(F.col("outcome") == "deleted").select(F.col("target_user_id").alias("id"))
-    write_snapshot(c.users.join(gone, "id", "left_anti"), run, "users")
+    store_changes(c, {"users": c.users.join(gone, "id", "left_anti")}, run)
     return out.select("request_id", "target_user_id", "outcome")
 
 
@@ -118,7 +121,7 @@ def erase_accounts(spark: SparkSession, folder: str) -> DataFrame:
     c = Club(spark, folder)
     tables = _all_tables(c)
     run, out = _outcomes(spark, "erase_accounts", acc.erase_accounts(c.request_log, tables))
-    write_snapshots(acc.apply_erasures(tables, out), run)
+    store_changes(c, acc.apply_erasures(tables, out), run)
     return out.select("request_id", "user_id", "outcome", "rows_removed")
 
 
@@ -126,7 +129,7 @@ def file_equipment_reports(spark: SparkSession, folder: str) -> DataFrame:
     """File equipment fault reports from members and admins."""
     c = Club(spark, folder)
     run, out = _outcomes(spark, "file_equipment_reports", acc.file_equipment_reports(c.request_log, c.users))
-    write_snapshot(acc.apply_equipment_reports(c.equipment_reports, out), run, "equipment_reports")
+    store_changes(c, {"equipment_reports": acc.apply_equipment_reports(c.equipment_reports, out)}, run)
     return out.select("request_id", "user_id", "outcome", "equipment_name", "issue_description")
 
 
@@ -136,7 +139,7 @@ def purchase_memberships(spark: SparkSession, folder: str) -> DataFrame:
     run, out = _outcomes(spark, "purchase_memberships",
                          bill.purchase_memberships(c.request_log, c.users, c.membership_types, c.payment_methods))
     tables = {n: c.table(n) for n in ("payments", "memberships", "users")}
-    write_snapshots(bill.apply_purchases(tables, out), run)
+    store_changes(c, bill.apply_purchases(tables, out), run)
     return out.select("request_id", "user_id", "outcome", "amount", "expiry")
 
 
@@ -144,7 +147,7 @@ def record_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Apply ad-hoc payments."""
     c = Club(spark, folder)
     run, out = _outcomes(spark, "record_payments", bill.record_payments(c.request_log, c.users))
-    write_snapshots(bill.apply_payments({"payments": c.payments, "users": c.users}, out), run)
+    store_changes(c, bill.apply_payments({"payments": c.payments, "users": c.users}, out), run)
     return out.select("request_id", "user_id", "outcome", "amount")
 
 
@@ -152,7 +155,7 @@ def normalize_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Validate card commands and store the accepted cards."""
     c = Club(spark, folder)
     run, out = _outcomes(spark, "normalize_cards", bill.normalize_cards(c.request_log, c.users))
-    write_snapshot(bill.apply_cards(c.payment_methods, out), run, "payment_methods")
+    store_changes(c, {"payment_methods": bill.apply_cards(c.payment_methods, out)}, run)
     return out.select("request_id", "user_id", "outcome", "exp", "card_last4")
 
 
@@ -161,7 +164,7 @@ def create_custom_memberships(spark: SparkSession, folder: str) -> DataFrame:
     c = Club(spark, folder)
     run, out = _outcomes(spark, "create_custom_memberships",
                          bill.create_custom_memberships(c.request_log, c.users, c.memberships))
-    write_snapshot(bill.apply_custom_memberships(c.memberships, out), run, "memberships")
+    store_changes(c, {"memberships": bill.apply_custom_memberships(c.memberships, out)}, run)
     return out.select("request_id", "target_user_id", "outcome",
                       F.when(F.col("outcome") == "created", F.col("expiry_date")).alias("expiry_date"))
 
@@ -170,7 +173,7 @@ def set_membership_status(spark: SparkSession, folder: str) -> DataFrame:
     """Apply admin status changes to memberships."""
     c = Club(spark, folder)
     run, out = _outcomes(spark, "set_membership_status", bill.set_membership_status(c.request_log, c.memberships, c.users))
-    write_snapshots(bill.apply_status_changes({"memberships": c.memberships, "users": c.users}, out), run)
+    store_changes(c, bill.apply_status_changes({"memberships": c.memberships, "users": c.users}, out), run)
     return out.select("request_id", "membership_id", "outcome", "final_status", "holder_role")
 
 
@@ -179,7 +182,7 @@ def delete_memberships(spark: SparkSession, folder: str) -> DataFrame:
     c = Club(spark, folder)
     run, out = _outcomes(spark, "delete_memberships", bill.delete_memberships(c.request_log, c.memberships, c.users))
     gone = out.where(F.col("outcome") == "deleted").select(F.col("membership_id").alias("id"))
-    write_snapshot(c.memberships.join(gone, "id", "left_anti"), run, "memberships")
+    store_changes(c, {"memberships": c.memberships.join(gone, "id", "left_anti")}, run)
     return out
 
 
@@ -189,10 +192,22 @@ def delete_payment_methods(spark: SparkSession, folder: str) -> DataFrame:
     run, out = _outcomes(spark, "delete_payment_methods",
                          bill.delete_payment_methods(c.request_log, c.payment_methods, c.payments, c.users))
     gone = out.where(F.col("outcome") == "deleted").select(F.col("method_id").alias("id"))
-    write_snapshot(c.payment_methods.join(gone, "id", "left_anti"), run, "payment_methods")
+    store_changes(c, {"payment_methods": c.payment_methods.join(gone, "id", "left_anti")}, run)
     return out
 
 
+def replay_command_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all commands of every route in order, each seeing the effects of all earlier ones.
+
+    The run's folder holds all changed tables as one set and can be given to any report or job.
+    """
+    c = Club(spark, folder)
+    tables = {name: c.table(name) for name in replay.TABLES}
+    run, done = _outcomes(spark, "replay_command_log", replay.replay(c.request_log, c.membership_types, tables))
+    store_changes(c, replay.replayed_tables(tables, done), run)
+    return done.where((F.col("part") == 0) & (F.col("route") != LOGIN)).select("request_id", "route", "outcome")
+
+
 def refused_bookings_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Per class, booking requests refused as full and the members behind them (no table changes)."""
     c = Club(spark, folder)

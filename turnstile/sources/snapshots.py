@@ -2,7 +2,9 @@
 
 Plain Parquet folders take no UPDATE, DELETE or MERGE, so every job that changes a
 table writes a complete new snapshot of it into a fresh run folder; readers switch
-to the new folder when the run has finished. Intermediate results that several
+to the new folder when the run has finished. A finished run has a manifest, written last,
+that names the folder of every table, changed or not; a run without one is incomplete and
+is never read. Intermediate results that several
 outputs share are written once and read back, which both avoids recomputation and
 cuts the lineage, so a lost executor recomputes from the written files, not from
 the start of the job.
@@ -14,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.sources.tables import conform
+from turnstile.sources.tables import MANIFEST, Club, conform
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -36,6 +38,20 @@ def write_snapshots(tables: dict[str, DataFrame], run_dir: str) -> dict[str, Dat
         return {name: f.result() for name, f in futures.items()}
 
 
+def finish_run(club: Club, run_dir: str, names: list[str]) -> None:
+    """Mark ``run_dir`` complete: its own snapshots of ``names`` stand beside the other tables of ``club``."""
+    paths = club.paths | {name: f"{run_dir}/{name}.parquet" for name in names}
+    rows = club.spark.createDataFrame(sorted(paths.items()), "name string, path string")
+    rows.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/{MANIFEST}")
+
+
+def store_changes(club: Club, tables: dict[str, DataFrame], run_dir: str) -> dict[str, DataFrame]:
+    """Write the changed tables of one job as one set; it counts only once all of them are there."""
+    written = write_snapshots(tables, run_dir)
+    finish_run(club, run_dir, list(tables))
+    return written
+
+
 def write_json_lines(df: DataFrame, path: str, schema) -> DataFrame:
     """Write ``df`` as JSON lines with NULL fields kept (not omitted); read back with ``schema``."""
     (df.write.mode("errorifexists").option("ignoreNullFields", "false")

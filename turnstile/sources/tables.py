@@ -8,6 +8,7 @@ because every scan is lazy.
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,15 +59,34 @@ def scan_jdbc(spark: SparkSession, url: str, name: str, num_partitions: int,
     return conform(df, name)
 
 
+MANIFEST = "manifest.parquet"
+RUN_FOLDER = re.compile(r"/run-[0-9T]+-[0-9a-f]{8}/*$")
+
+
+def is_complete(spark: SparkSession, run_dir: str) -> bool:
+    """Whether the job that wrote ``run_dir`` finished: its manifest comes last."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{run_dir}/{MANIFEST}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 class Club:
-    """The club tables of one folder, each scanned lazily on first use."""
+    """The club tables of one folder, each scanned lazily on first use.
+
+    The folder may be that of a finished run: its manifest then says where each table lies,
+    so a job reads the result of another one in place of the original tables.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.paths = {name: table_path(folder, name) for name in SCHEMAS}
+        if RUN_FOLDER.search(folder):
+            if not is_complete(spark, folder):
+                raise ValueError(f"{folder} is the folder of a run that did not finish")
+            self.paths = {r["name"]: r["path"] for r in spark.read.parquet(f"{folder}/{MANIFEST}").collect()}
 
     def table(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.folder, name)
+        return conform(self.spark.read.parquet(self.paths[name]), name)
 
     @cached_property
     def users(self) -> DataFrame:
