@@ -68,14 +68,20 @@ def bucket_proofs(digests: list[str], fanout: int, levels: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(leaf.size + 1) * levels, pa.int32()), values)
 
 
+def _band(fanout: int) -> int:
+    """Levels that a bucket spans: as many as ``BUCKET_LEAVES`` leaves fill."""
+    band = 1
+    while fanout ** (band + 1) <= BUCKET_LEAVES:
+        band += 1
+    return band
+
+
 def _prove(nodes: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
     """Proofs (part, place, proof) of ``nodes`` (part, place, digest, levels), and the root (part, digest) of each part.
 
     ``levels`` are those above a node up to the root of its part.
     """
-    band = 1
-    while fanout ** (band + 1) <= BUCKET_LEAVES:
-        band += 1
+    band = _band(fanout)
     part_type = nodes.schema["part"].dataType.simpleString()
     buckets = nodes.withColumn("bucket", F.floor(F.col("place") / F.lit(fanout ** band)).cast("long")).groupBy("part", "bucket")
 
@@ -104,11 +110,17 @@ def _prove(nodes: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_levels(nodes: DataFrame, fanout: int) -> DataFrame:
-    """Add to ``nodes`` (part, place, digest) how many levels lie above them in their part."""
+    """Add to ``nodes`` (part, place, digest) how many levels lie above them in their part.
+
+    The number is joined by bucket, so a large part is not gathered in one task.
+    """
+    width = F.lit(fanout ** _band(fanout))
+    bucket = F.floor(F.col("place") / width).cast("long").alias("bucket")
     counts = nodes.groupBy("part").agg(F.count("*").alias("nodes"))
     powers = [F.lit(fanout ** i) for i in range(63) if fanout ** i < 1 << 62]
     levels = F.size(F.filter(F.array(*powers), lambda p: p < F.col("nodes")))
-    return nodes.join(counts.select("part", levels.alias("levels")), "part")
+    buckets = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("nodes") - F.lit(1)) / width).cast("long")))
+    return nodes.select("*", bucket).join(counts.select("part", levels.alias("levels"), buckets.alias("bucket")), ["part", "bucket"]).drop("bucket")
 
 
 def merkle_manifest(rows: DataFrame, leaf: Column, part: str, order: str, fanout: int = 2, **keep: Column) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from turnstile.session import cut_lineage
 
 PIECES_PER_PARTITION = 50_000
-CACHED_WORDS = 1 << 17
+CACHED_WORDS = 1 << 19
 LONGEST_CACHED = 64
 # Letters whose lower case is one letter of the same alphabet, then punctuation without apostrophes.
 MARKED_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
@@ -30,8 +30,9 @@ MARKED_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 
 
+@lru_cache(2)
 def _encoder(tokenizer_json: str, end_id: int):
-    """A function from text to the little-endian 32-bit ids of its tokens and ``end_id``.
+    """A function, kept with its words for as long as the Python worker lives, from text to the little-endian 32-bit ids of its tokens and ``end_id``.
 
     Tokens never cross white space, so each word is encoded on its own and remembered. Where
     the tokenizer ignores case and parts letters from punctuation, as it is asked here once,
