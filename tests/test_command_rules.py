@@ -47,16 +47,20 @@ def test_a_capacity_beyond_an_int_is_invalid(spark):
 def test_sign_up_with_a_card_and_an_odd_plan_stores_no_secret(spark):
     body = {"name": "Ada", "email": "ada@example.com", "password": "Sup3r$ecretPw", "membership_type": 3, "card_number": "4999888877776666",
             "exp": "12/29", "cvv": "98712", "card_holder_name": "Ada"}
-    folder = write_club(spark, request_log=[command(1, C.REGISTER, None, "/x", body), command(2, C.REGISTER, None, "/x", '{"password":"Sup3r$ecretPw","cvv":98712', 1)])
+    # Broken bodies made up for the test: cut short, single quotes, an escaped key, a web form, and one without an e-mail.
+    broken = ['{"password":"Sup3r$ecretPw","cvv":98712', "{'password': 'Sup3r$ecretPw'}", '{"pass\\u0077ord":"Sup3r$ecretPw"', "email=a&password=Sup3r$ecretPw",
+              '{"pass\\u0077ord":"Sup3r$ecretPw"}']
+    folder = write_club(spark, request_log=[command(1, C.REGISTER, None, "/x", body), *[command(i, C.REGISTER, None, "/x", b, i) for i, b in enumerate(broken, 2)]])
     before = set(glob.glob(f"{output_root(spark)}/**/*.parquet", recursive=True))
     row = next(r for r in jobs.register_users(spark, folder).collect() if r["request_id"] == 1)
     assert (row["outcome"], row["role"], float(row["amount"])) == ("registered", "member", 30.0)
     loads.request_log_ingest(spark, folder).count()
     jobs.normalize_cards(spark, folder).count()
+    assert outcomes(jobs.replay_command_log(spark, folder))[1] == "registered"
     files = [f for f in set(glob.glob(f"{output_root(spark)}/**/*.parquet", recursive=True)) - before if os.path.isdir(f) or "part-" in f]
     paid = [r for f in files if os.path.basename(f) == "payments.parquet" for r in spark.read.parquet(f).collect()]
     cards = [r for f in files if os.path.basename(f) == "payment_methods.parquet" for r in spark.read.parquet(f).collect()]
-    assert [p["payment_method_id"] for p in paid] == [c["id"] for c in cards][:1] and cards[0]["card_last4"] == "6666"
+    assert {p["payment_method_id"] for p in paid} == {c["id"] for c in cards} and cards[0]["card_last4"] == "6666"
     for f in (f for f in files if os.path.isfile(f)):
         text = str(spark.read.parquet(f).collect())
         assert not [s for s in ("4999888877776666", "98712", "Sup3r$ecretPw") if s in text], f

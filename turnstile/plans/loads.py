@@ -187,7 +187,7 @@ def request_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "request_log_ingest")
     typed = cut_lineage(quality.typed_command_table(quality.ingest_outcomes(c.request_log)))
     # Typed commands of every family in one pass, one folder per family.
-    accepted = typed.where("outcome = 'ok'").drop("outcome", "missing_fields", "body", "path")
+    accepted = typed.where("outcome = 'ok'").drop("outcome", "missing_fields", "body_length", "path")
     accepted.write.partitionBy("family").parquet(f"{run}/commands")
     write_parquet(quality.quarantined_commands(typed), f"{run}/quarantine")
     return write_parquet(typed.select("request_id", "route", "outcome", "missing_fields"), f"{run}/outcomes")
