@@ -20,7 +20,7 @@ from turnstile.llm.packing import best_fit_decreasing, fewest_bins, pack_documen
 from turnstile.llm.quality import fit_classifier, quality_score
 from turnstile.llm.sharding import shard_documents
 from turnstile.llm.simhash import first_of_each_group, near_duplicates, text_fingerprint
-from turnstile.llm.surrogates import assign_surrogates, replace_entities
+from turnstile.llm.surrogates import NAMES, STAND_INS, assign_surrogates, entities_of, replace_entities, surrogate
 
 SCHEMA = "doc_id long, text string, source string, document string, row int"
 RANDOM = random.Random(7)
@@ -186,6 +186,57 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert assign_surrogates(many.limit(40), b"k").select("surrogate").distinct().count() == 40
 
 
+@pytest.mark.parametrize("text, expected", [  # made-up people, numbers and keys
+    ("01 42 68 53 00, 612 34 56 78, +33142685300 or 030 1234567", ["01 42 68 53 00", "612 34 56 78", "+33142685300", "030 1234567"]),
+    ("in 1998 2004 2010, 12 345 678 people at 12:30:45", []),
+    ("Dr Robert Miller left. Miller's dog and Robert stayed", ["Robert", "Miller", "Miller", "Robert"]),
+    ("Mrs May said in May", ["May"]),
+    ("DE89 3704 0044 0532 0130 00 from fe80::1ff:fe23:4567:890a", ["DE89 3704 0044 0532 0130 00", "fe80::1ff:fe23:4567:890a"]),
+    ("key sk-abcDEF1234567890abcd!", ["sk-abcDEF1234567890abcd"]),
+    ("Mr Novak writes as jan.Novak@corp.test", ["Novak", "jan.Novak@corp.test"]),
+])
+def test_personal_data_is_told_from_other_text(text, expected):
+    assert [text[start:end] for start, end, *_ in entities_of(text)] == expected
+
+
+def test_finding_personal_data_takes_time_in_proportion_to_the_text():
+    import time
+
+    def seconds(unit: str, size: int) -> float:
+        start = time.process_time()
+        entities_of(unit * (size // len(unit)))
+        return time.process_time() - start
+
+    for unit in ("a", "0", "a.", "a@", "AB12", "a:", "'a"):
+        assert seconds(unit, 400_000) < 20 * (seconds(unit, 100_000) + 0.05), unit
+
+
+def test_one_number_in_two_spellings_gets_one_surrogate(spark):
+    texts = ["+33 1 42 68 53 00", "call +33142685300", "4111-1111-1111-1111", "4111 1111 1111 1111"]  # made-up numbers
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["row"]["doc_id"]: r["text"] for r in replace_entities(docs, b"k").collect()}
+    assert got[0].replace(" ", "") == got[1].removeprefix("call ") != texts[1] and got[0].startswith("+33 ")
+    assert got[2].replace("-", " ") == got[3] != texts[3] and [len(p) for p in got[2].split("-")] == [4] * 4
+
+
+def test_stand_ins_are_names_of_their_own():
+    for group, names in NAMES.items():
+        names, others = names.split(), set(STAND_INS[group].split())
+        assert not others & {n for g in NAMES.values() for n in g.split()}
+        assert len({surrogate(f"given {group}", n, b"k") for n in names}) == len(names) and len(others) >= len(names), group
+
+
+def test_main_text_keeps_linked_sentences_of_an_article():
+    russian = ["Кошка сидела на ковре и смотрела в окно на снег.", "Читайте также", "Потом она ушла спать на тёплую печь до утра."]
+    page = f"<nav><a href=1>Меню</a></nav><article><p>{russian[0]}</p><p><a href=2>{russian[1]}</a></p><p>{russian[2]}</p></article>"
+    assert extract_main_text(page) == " ".join(russian)
+    text = "The cat sat on the mat and it was good for all of us."
+    page = f"<article><p>{text}</p><ul><li><a href=1>The first report</a></li></ul><p>See <a href=2>the long report of that year</a>.</p><p>It ends.</p>"
+    assert extract_main_text(page.replace("</ul><p>See", f"</ul><p>{text}</p><p>See")) == f"{text} The first report {text} See the long report of that year. It ends."
+    menu = "<ul><li><a href=1>One</a></li><li><a href=2>Two</a></li><li><a href=3>Three</a></li></ul>"
+    assert extract_main_text(f"<article><p>{text}</p>{menu}<p>{text}</p></article>") == f"{text} {text}"
+
+
 def test_main_text_leaves_page_furniture_out():
     page = """<html><title>T</title><body><nav><a href=1>Home</a></nav><div class="cookie notice">We use it for all of you and us.</div>
     <article><h1>Head &amp; tail</h1><p>The cat sat on the mat and it was good for all.<p>Short&nbsp;one.<br>x<script>if (a<b) {}</script>

@@ -3,8 +3,10 @@
 A page is cut into blocks at its block-level tags. The first pass decides the clear
 blocks: running text has enough words and stop words and few linked characters, while
 navigation and other page furniture is known by its element, its class names or its
-links. Names and forms that enclose the main text itself mark nothing. The second pass gives every undecided, mostly short, block the label of the
-nearest decided block of the same part of the page.
+links. Names and forms that enclose the main text itself mark nothing. Inside an article,
+a linked block counts as navigation only next to another one. The second pass gives every
+undecided, mostly short, block the label of the nearest decided block of the same part of
+the page.
 """
 
 from __future__ import annotations
@@ -174,15 +176,25 @@ def first_pass(block: Block) -> bool | None:
 def extract_main_text(page: str | None) -> str:
     """The article text of an HTML page, blocks joined by one space; empty if there is none.
 
-    Undecided blocks look at the decided ones of their own part of the page (an article, or
-    what lies outside of any) and take the label of the nearest, text winning a tie. Where a
-    part has no decided block but furniture, its undecided blocks are text if the part is an
-    article or the page has no article. A NULL page has no text.
+    A linked block of an article is undecided unless it belongs to a run of them: it may be
+    a sentence that refers to a source. Undecided blocks look at the decided ones of their own part of the page (an article, or
+    what lies outside of any) and take the label of the nearest, text winning a tie. In an
+    article without running text, as in a language whose stop words are unknown, all of them
+    are text; so they are in a page that has neither articles nor decided blocks. A NULL page
+    has no text.
     """
     blocks, articles = blocks_of(page or "")
     labels = [first_pass(b) for b in blocks]
+    links = [not b.furniture and b.part in articles and label is False for b, label in zip(blocks, labels)]
+    for i, b in enumerate(blocks):
+        beside = (j for j in (i - 1, i + 1) if 0 <= j < len(blocks))
+        if links[i] and not any(links[j] and blocks[j].part == b.part for j in beside):
+            labels[i] = None
+    written = {b.part for b, label in zip(blocks, labels) if label and b.part in articles}
     decided: dict[int, list[int]] = {}
     for i, b in enumerate(blocks):
+        if b.part in articles and b.part not in written:
+            continue
         if labels[i] is not None and not b.furniture:
             decided.setdefault(b.part, []).append(i)
     kept = []
