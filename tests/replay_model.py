@@ -17,9 +17,13 @@ def key(email: str) -> str:
     return "".join(c for c in unicodedata.normalize("NFD", email) if not unicodedata.combining(c)).lower()
 
 
-def one_at_a_time(commands: list, said: dict[int, dict], tables: dict[str, dict[int, dict]]) -> dict[int, str]:
+def highest_ids(tables: dict[str, dict[int, dict]]) -> Counter:
+    return Counter({name: max(rows, default=0) for name, rows in tables.items()})
+
+
+def one_at_a_time(commands: list, said: dict[int, dict], tables: dict[str, dict[int, dict]], highest: Counter | None = None) -> dict[int, str]:
     """Outcomes by request; ``tables`` (rows of texts by id) are changed in place."""
-    highest = Counter({name: max(rows, default=0) for name, rows in tables.items()})
+    highest = highest_ids(tables) if highest is None else highest
     users, terms, cards, payments, classes, bookings, visits, reports = (tables[n] for n in (
         "users", "memberships", "payment_methods", "payments", "classes", "class_bookings", "attendance", "equipment_reports"))
 

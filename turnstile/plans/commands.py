@@ -9,6 +9,8 @@ with it, the run's folder can be read in place of the original tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from turnstile.operators import commands_accounts as acc
 from turnstile.operators import commands_billing as bill
 from turnstile.operators import commands_classes as cls
 from turnstile.operators import commands_visits as vis
+from turnstile.operators import daily_changes as daily
 from turnstile.operators import replay
 from turnstile.session import new_run_dir
+from turnstile.sources.change_sets import read_changes, write_change_sets
 from turnstile.sources.commands import LOGIN
 from turnstile.sources.snapshots import store_changes, write_parquet
 from turnstile.sources.tables import Club
@@ -208,6 +212,20 @@ def replay_command_log(spark: SparkSession, folder: str) -> DataFrame:
     return done.where((F.col("part") == 0) & (F.col("route") != LOGIN)).select("request_id", "route", "outcome")
 
 
+def daily_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all commands as ``replay_command_log`` does, but write only the rows that each day changed.
+
+    A command belongs to the day of its ts. ``change_sets.table_as_of`` reads any table as of a
+    day's end, and ``change_sets.merge_changes`` turns the changes into whole tables.
+    """
+    c = Club(spark, folder)
+    tables = {name: c.table(name) for name in replay.TABLES}
+    run, done = _outcomes(spark, "daily_changes", replay.replay(c.request_log, c.membership_types, tables))
+    write_change_sets({name: daily.daily_changes(name, table, done) for name, table in tables.items()},
+                      done.select(F.left("at", F.lit(10)).cast("date").alias("day")), run)
+    return reduce(DataFrame.unionByName, [read_changes(c, run, name).select("day", F.lit(name).alias("table_name"), "id", "change") for name in tables])
+
+
 def refused_bookings_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Per class, booking requests refused as full and the members behind them (no table changes)."""
     c = Club(spark, folder)
