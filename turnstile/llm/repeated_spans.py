@@ -8,7 +8,7 @@ places. Neighbouring windows share an anchor most of the time and form a block.
 1. anchors that occur once settle all windows of their blocks as unique;
 2. blocks that occur again as a whole settle all their windows as repeated;
 3. only the remaining blocks, at the edges of repeated text, meet the blocks of the same
-   anchor, and their windows are compared one by one.
+   anchor, and their windows are compared one by one. Of equal blocks one is enough there.
 
 Filters of fixed size carry what earlier steps found into the next scan of the texts, so
 texts themselves are moved once, for the removal.
@@ -38,7 +38,7 @@ _BYTE_VALUES = _random.integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _PLACES = np.uint64(CHUNK - 1)
 
-ANCHOR_BLOCKS = 100_000
+ANCHOR_BLOCKS = 10_000
 
 FOUND = "array<struct<start: bigint, count: int, anchor: bigint, hash: bigint, content: binary>>"
 _FOUND = pa.struct([("start", pa.int64()), ("count", pa.int32()), ("anchor", pa.int64()), ("hash", pa.int64()), ("content", pa.binary())])
@@ -224,11 +224,12 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     whole = kinds.where("times > 1").select("anchor", "hash")
     settled = blocks.join(whole, ["anchor", "hash"]).select("document", "start", (F.col("start") + F.col("count") - 1 + length).alias("end"))
 
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("times").alias("times")).where("kinds > 1")
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     edges = filter_array(kinds.join(mixed, "anchor", "left_semi").select(F.col("hash").alias("key")), FILTER_WORDS)
     edge = (texts.select("document", F.explode(sampled_blocks(F.col("text"), length, anchors, edges)).alias("b"))
-            .select("b.anchor", "document", "b.start", "b.count", "b.content"))
-    large = mixed.where(F.col("times") > ANCHOR_BLOCKS).select("anchor")
+            .groupBy("b.anchor", "b.hash").agg(F.first(F.struct("document", "b.start", "b.count", "b.content")).alias("block"))
+            .select("anchor", "block.*"))
+    large = mixed.where(F.col("kinds") > ANCHOR_BLOCKS).select("anchor")
     schema = f"document {settled.schema['document'].dataType.simpleString()}, start long, end long"
     if large.isEmpty():
         small = edge
