@@ -192,24 +192,26 @@ def next_booked_classes(class_bookings: DataFrame, classes: DataFrame, users: Da
 def unbooked_classes(users: DataFrame, classes: DataFrame, class_bookings: DataFrame, k: int = 5) -> DataFrame:
     """For every member, the ``k`` lowest-id classes they have not booked.
 
-    A member with ``n`` distinct booked classes needs only the first ``n + k`` classes
-    by id, so candidates are generated per member from that range and equi-joined to
-    the classes' id rank; no member-by-class product is formed.
+    A member's booked classes, in order of id, leave gaps of unbooked ones. Every class knows
+    the ``k`` classes after it, so each gap yields its classes without a join; the gap
+    before a member's first booking starts with the ``k`` lowest ids of all.
     """
     members = users.where(F.col("role") == "member").select(F.col("id").alias("member_id"))
     cls = classes.select(F.col("id").alias("class_id"))
     ranked = rank_in_order(cls, [], [F.col("class_id")], F.floor(F.col("class_id") / F.lit(1 << 16)), "class_rank")
-    total = cls.select(F.count(F.lit(1))).scalar()
-    booked = class_bookings.select("member_id", "class_id").distinct().join(cls, "class_id", "left_semi")
-    n = booked.groupBy("member_id").agg(F.count(F.lit(1)).alias("n"))
-    want = members.join(n, "member_id", "left").select(
-        "member_id", F.least(F.coalesce("n", F.lit(0)) + F.lit(k), total).alias("upto"))
-    cand = want.where(F.col("upto") >= 1).select(
-        "member_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("upto").cast("long"))).alias("class_rank"))
-    free = cand.join(ranked, "class_rank").join(booked, ["member_id", "class_id"], "left_anti")
+    ranked = ranked.select("class_id", F.col("class_rank").cast("long").alias("class_rank"))
+    after = (ranked.select("class_id", F.explode(F.sequence(F.greatest(F.col("class_rank") - k, F.lit(0)), F.col("class_rank") - 1)).alias("class_rank"))
+             .groupBy("class_rank").agg(F.array_sort(F.collect_list("class_id")).alias("following")))
+    lowest = after.where(F.col("class_rank") == 0).agg(F.first("following")).scalar()
+    booked = (class_bookings.select("member_id", "class_id").distinct().join(members, "member_id", "left_semi")
+              .join(ranked.join(after, "class_rank", "left"), "class_id").select("member_id", "class_rank", "following"))
+    gaps = booked.unionByName(members.select("member_id", F.lit(0).cast("long").alias("class_rank"), lowest.alias("following")))
     w = Window.partitionBy("member_id").orderBy("class_rank")
-    return (free.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-                .select("member_id", F.col("position").cast("int").alias("position"), "class_id"))
+    gaps = gaps.select("member_id", "following", (F.col("class_rank") - F.row_number().over(w) + 1).alias("before"),
+                       (F.lead("class_rank").over(w) - F.col("class_rank") - 1).alias("width"))
+    free = gaps.where((F.col("before") < k) & F.col("following").isNotNull()).select("member_id", "before", F.posexplode(
+        F.slice("following", F.lit(1), F.least(F.lit(k) - F.col("before"), F.col("width")).cast("int"))).alias("at", "class_id"))
+    return free.select("member_id", (F.col("before") + F.col("at") + 1).cast("int").alias("position"), "class_id")
 
 
 # Reference SQL (DuckDB, over views named after the tables) for the default parameters.
