@@ -7,15 +7,18 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 import time
 
 from tests.builders import T0, command, outcomes, user, write_club
 from turnstile.functions.time import ts_lit
+from turnstile.operators.quality import validate_signups
 from turnstile.plans import commands as jobs
 from turnstile.plans import loads
 from turnstile.sources import commands as C
 from turnstile.session import output_root
+from turnstile.sources.tables import Club
 
 PAY = "/api/payments"
 
@@ -75,3 +78,14 @@ def test_wall_times_do_not_depend_on_the_time_zone_of_the_machine(spark, monkeyp
         monkeypatch.undo()
         time.tzset()
     assert T0.hour == 9
+
+
+def test_the_signup_form_checks_more_than_the_server(spark):
+    whole = {"name": "Ann", "email": "ann@corp.test", "password": "Secret123", "address": "1 Road", "city": "X", "state": "Y", "zipcode": "12345"}
+    cases = [({}, "ok"), ({"city": ""}, "form_missing_fields"), ({"card_number": "4111 1111 1111 1111"}, "form_card_number"), ({"card_number": "4" * 16}, "ok"),
+             ({"cvv": "12"}, "form_cvv"), ({"zipcode": "1234"}, "form_zipcode"), ({"password": "secret123", "zipcode": "1"}, "no_upper")]
+    folder = write_club(spark, users=[user(1)], request_log=[
+        command(i, C.REGISTER, None, "/api/auth/register", json.dumps(whole | change), i) for i, (change, _) in enumerate(cases)])
+    log = Club(spark, folder).request_log
+    assert outcomes(validate_signups(log, form_rules=True)) == {i: outcome for i, (_, outcome) in enumerate(cases)}
+    assert set(outcomes(validate_signups(log)).values()) == {"ok", "no_upper"}
