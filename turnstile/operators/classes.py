@@ -61,15 +61,20 @@ def trainer_class_availability(classes: DataFrame, class_bookings: DataFrame, as
                     (F.col("capacity").cast("long") - n).alias("available_spots"))
 
 
-def class_page(occupancy: DataFrame, page: int = 1, size: int = 10) -> DataFrame:
-    """One 1-based page of ``occupancy`` by (schedule_time, id), with the page count on every row.
+def class_page(classes: DataFrame, users: DataFrame, class_bookings: DataFrame, as_of=DEFAULT_AS_OF,
+               page: int = 1, size: int = 10) -> DataFrame:
+    """One 1-based page of the classes from ``as_of`` on by (schedule_time, id), with the page count on every row.
 
-    The page is a top-k (``TakeOrderedAndProject``), so only ``page * size`` rows per
-    partition travel; the count is a scalar subquery, not a join.
+    The page is picked first, as a top-k (``TakeOrderedAndProject``); bookings are counted and
+    trainers looked up for its classes only. The count is a scalar subquery, not a join.
     """
     offset = (page - 1) * size
-    total = occupancy.select(F.count(F.lit(1)).alias("n")).scalar()
-    rows = occupancy.orderBy("schedule_time", "id").offset(offset).limit(size)
+    upcoming = _upcoming(classes, as_of)
+    total = upcoming.select(F.count(F.lit(1)).alias("n")).scalar()
+    picked = upcoming.orderBy("schedule_time", "id").offset(offset).limit(size)
+    bookings = class_bookings.join(picked.select(F.col("id").alias("class_id")), "class_id", "left_semi")
+    trainers = users.join(picked.select(F.col("trainer_id").alias("id")), "id", "left_semi")
+    rows = class_occupancy(picked, trainers, bookings)
     # At most ``size`` rows remain, so one ordered window is cheap.
     pos = F.row_number().over(Window.orderBy("schedule_time", "id")) + F.lit(offset)
     return rows.select(pos.cast("long").alias("position"), "id", "class_name", "schedule_time", "trainer_name",

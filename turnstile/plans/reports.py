@@ -124,8 +124,9 @@ def trainer_class_availability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_page(spark: SparkSession, folder: str) -> DataFrame:
-    """One 1-based page of ``occupancy`` by (schedule_time, id), with the page count on every row."""
-    return classes.class_page(_upcoming(spark, folder))
+    """The first page of upcoming classes by (schedule_time, id), with the page count on every row."""
+    c = Club(spark, folder)
+    return classes.class_page(c.classes, c.users, c.class_bookings)
 
 
 def class_facets(spark: SparkSession, folder: str) -> DataFrame:
