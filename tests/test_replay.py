@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -13,6 +14,7 @@ from turnstile.session import new_run_dir
 from turnstile.sources.snapshots import finish_run, store_changes, write_snapshots
 from turnstile.sources.tables import Club
 
+from .builders import T0, command, outcomes, user, write_club
 from .replay_model import one_at_a_time
 
 
@@ -54,3 +56,23 @@ def test_jobs_read_finished_runs_and_refuse_others(spark, odd):
     second = new_run_dir(spark, "made_for_the_test")
     store_changes(Club(spark, run), {"classes": club.classes.limit(5)}, second)
     assert Club(spark, second).class_bookings.count() == fewer.count() and Club(spark, second).classes.count() == 5
+
+
+def test_bookings_that_go_with_a_class_settle_in_a_few_rounds(spark, monkeypatch):
+    members = range(10, 16)
+    classes = [{"id": 1, "class_name": "Yoga", "trainer_id": 2, "schedule_time": T0 + dt.timedelta(days=3), "capacity": 9}]
+    bookings = [{"id": m, "member_id": m, "class_id": 1, "booking_date": T0} for m in members]
+    log = [command(1, "POST /api/classes/<id>/book", 20, "/api/classes/1/book"), command(2, "DELETE /api/classes/<id>", 2, "/api/classes/1", minutes=1)]
+    log += [command(m, "DELETE /api/admin/users/<id>", 1, f"/api/admin/users/{m}", minutes=m) for m in members]
+    folder = write_club(spark, users=[user(1, "admin"), user(2, "trainer"), user(20), *map(user, members)], classes=classes, class_bookings=bookings, request_log=log)
+    rounds, numbered = [], R._numbered
+
+    def counted(*args):
+        rounds.append(1)
+        assert len(rounds) < 8, "the desks keep changing their minds"
+        return numbered(*args)
+
+    monkeypatch.setattr(R, "_numbered", counted)
+    club = Club(spark, folder)
+    out = R.replay(club.request_log, club.membership_types, {name: club.table(name) for name in R.TABLES})
+    assert outcomes(out.where("part = 0")) == {1: "booked", 2: "deleted"} | dict.fromkeys(members, "deleted")
