@@ -89,3 +89,17 @@ def test_the_signup_form_checks_more_than_the_server(spark):
     log = Club(spark, folder).request_log
     assert outcomes(validate_signups(log, form_rules=True)) == {i: outcome for i, (_, outcome) in enumerate(cases)}
     assert set(outcomes(validate_signups(log)).values()) == {"ok", "no_upper"}
+
+
+def test_neighbouring_starts_are_decided_together_however_rows_are_batched(spark):
+    body = {"class_name": "Yoga", "capacity": 5}
+    starts = ["10:00", "10:30", "11:00", "11:45", "12:00", "15:00"]
+    log = [command(i, "POST /api/classes", 2, "/api/classes", body | {"schedule_time": f"2024-12-09T{start}"}, minutes=i) for i, start in enumerate(starts, 1)]
+    folder = write_club(spark, users=[user(2, "trainer")], request_log=log)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        got = outcomes(jobs.schedule_classes(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == {1: "created", 2: "conflict", 3: "created", 4: "conflict", 5: "created", 6: "created"}
