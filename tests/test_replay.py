@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from turnstile.operators import replay as R
 from turnstile.plans import reports
 from turnstile.session import new_run_dir
+from turnstile.sources import commands as C
 from turnstile.sources.snapshots import finish_run, store_changes, write_snapshots
 from turnstile.sources.tables import Club
 
@@ -76,3 +78,25 @@ def test_bookings_that_go_with_a_class_settle_in_a_few_rounds(spark, monkeypatch
     club = Club(spark, folder)
     out = R.replay(club.request_log, club.membership_types, {name: club.table(name) for name in R.TABLES})
     assert outcomes(out.where("part = 0")) == {1: "booked", 2: "deleted"} | dict.fromkeys(members, "deleted")
+
+
+def test_desks_without_news_are_decided_once(spark, monkeypatch, tmp_path):
+    classes = [{"id": 1, "class_name": "Yoga", "trainer_id": 2, "schedule_time": T0 + dt.timedelta(days=3), "capacity": 9}]
+    log = [command(1, C.PAYMENT, 20, "/api/payments", {"amount": 5}), command(2, C.BOOK, 20, "/api/classes/1/book", minutes=1)]
+    folder = write_club(spark, users=[user(2, "trainer"), user(20)], classes=classes, request_log=log)
+    decide, seen = R._decide, str(tmp_path)
+
+    def noted(batches):
+        def each():
+            for batch in batches:
+                with open(f"{seen}/{uuid.uuid4().hex}", "w") as file:
+                    file.write("\n".join(sorted(set(batch.column("desk").to_pylist()))))
+                yield batch
+        yield from decide(each())
+
+    monkeypatch.setattr(R, "_decide", noted)
+    club = Club(spark, folder)
+    out = R.replay(club.request_log, club.membership_types, {name: club.table(name) for name in R.TABLES})
+    assert outcomes(out.where("part = 0")) == {1: "recorded", 2: "booked"}
+    decided = [desk for file in tmp_path.iterdir() for desk in file.read_text().split("\n")]
+    assert decided.count("c1") == decided.count("u20") == 1
