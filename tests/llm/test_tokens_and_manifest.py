@@ -94,6 +94,20 @@ def test_alignment_equals_a_comparison_byte_by_byte(docs, library, monkeypatch,
     assert align_tokens(docs.limit(0)).count() == 0
 
 
+def test_tokenizers_get_a_bounded_number_of_units_at_a_time(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as a, open(f"{folder}/piece_bpe_32k.model", "rb") as b:
+        units = alignment.Units(a.read(), b.read())
+    words, calls, learn = [f"word{i}" for i in range(20_000)], [], units.learn
+    monkeypatch.setattr(units, "learn", lambda new: (calls.append(len(new)), learn(new)))
+    numbers = units.numbers([words])
+    assert sum(calls) == len(words) and max(calls) <= 1 << 13
+    learned = [units.texts[i] for i in numbers]
+    units.forget()
+    learn(words)
+    assert learned == units.texts
+
+
 def _h(*texts: str) -> str:
     return sha256("".join(texts).encode()).hexdigest()
 

@@ -28,9 +28,11 @@ BLANK = "▁"
 # Both tokenizers start a token at a single blank before a word.
 SINGLE_BLANK = re.compile(f"(?<=[^ {BLANK}]) (?=[^\\s{BLANK}])")
 OTHER_BLANK = re.compile(f" [\\s{BLANK}]|{BLANK} |^ | $")
-UNITS_PER_SHELF = 1 << 19
+UNITS_PER_SHELF = 1 << 18
 DOCUMENTS_PER_SHELF = 1 << 16
 CACHED_UNITS = 1 << 19
+# The tokenizers hold some kilobytes for each text of a call.
+UNITS_PER_CALL = 1 << 13
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -109,8 +111,9 @@ class Units:
         """The number of every unit of ``lists``; all are known afterwards."""
         if len(self.texts) > CACHED_UNITS:
             self.forget()
-        if new := list(set().union(*lists).difference(self.index)):
-            self.learn(new)
+        new = list(set().union(*lists).difference(self.index))
+        for start in range(0, len(new), UNITS_PER_CALL):
+            self.learn(new[start:start + UNITS_PER_CALL])
         return np.fromiter((self.index[u] for units in lists for u in units), np.int64, sum(map(len, lists)))
 
 
