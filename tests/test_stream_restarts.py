@@ -8,8 +8,9 @@ import datetime as dt
 from tests.builders import T0, command, outcomes, user, write_club
 from turnstile.sources import commands as C
 from turnstile.sources.schemas import SCHEMAS
+from turnstile.streaming import engine
 from turnstile.streaming.bookings import BookingStream
-from turnstile.streaming.monitors import RateLimitStream
+from turnstile.streaming.monitors import WINDOWS, RateLimitStream, count_requests
 from turnstile.streaming.presence import PresenceStream
 
 BIG = 1 << 60
@@ -98,3 +99,15 @@ def test_rate_limit_counts_windows_once_over_several_runs(spark):
         found = [(r["window_start"], r["window_size"], r["requests"], r["excess"]) for r in rows]
         previous = sorted(expected) if expected is not None else previous
         assert sorted(found) == previous
+
+
+def test_a_larger_batch_of_requests_is_dealt_among_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(engine, "ROWS_PER_TASK", 10)
+    log = [command(k, C.BOOK, 1, "/api/classes/5/book", {}, k / 10) for k in range(300)]
+    folder = write_club(spark, request_log=log + log[:20])
+    stream = RateLimitStream(spark, folder)
+    rows = stream.run().collect()
+    assert sorted((r["window_size"], r["requests"], r["excess"]) for r in rows) == [("day", 300, 100), ("hour", 300, 250)]
+    fresh = stream.store.read("fresh", 0, SCHEMAS["request_log"]).select("client", "route", "ts")
+    earlier = spark.createDataFrame([], WINDOWS)
+    assert count_requests(fresh, earlier).rdd.getNumPartitions() == 30

@@ -32,6 +32,7 @@ from turnstile.session import output_root, stage_path
 from turnstile.sources.tables import Club, conform, table_path
 
 DEFAULT_DELAY = _dt.timedelta(hours=72)
+ROWS_PER_TASK = 200_000
 
 
 class Progress(NamedTuple):
@@ -81,6 +82,11 @@ def _raw_schema(spark: SparkSession, path: str) -> T.StructType:
     return spark.read.parquet(path).schema
 
 
+def tasks_for(*frames: DataFrame) -> int:
+    """Tasks among which to deal the rows of ``frames``, so that what one task groups does not grow with a batch."""
+    return max(1, -(-sum(df.count() for df in frames) // ROWS_PER_TASK))
+
+
 class StateStore:
     """Tables that the batches of one stream wrote: state under ``state``, results under ``out``.
 
@@ -197,8 +203,9 @@ class TableStream:
         commands = commands.withColumn("day", F.to_date("ts"))
         days = commands.select("day").distinct()  # small enough to broadcast: a century has 36525
         seen = store.read_deltas("seen", batch_id, SEEN).join(F.broadcast(days), "day", "left_semi")
-        fresh = commands.dropDuplicates(["request_id"]).join(seen.select("day", "request_id"), ["day", "request_id"],
-                                                             "left_anti")
+        # Dealt before copies are dropped: nearly all ids differ, so grouping them where they are read saves nothing.
+        distinct = commands.repartition(tasks_for(commands), "request_id").dropDuplicates(["request_id"])
+        fresh = distinct.join(seen.select("day", "request_id"), ["day", "request_id"], "left_anti")
         fresh = store.write(flag_late(fresh, earlier, self.delay), "fresh", batch_id)
         store.write_delta(fresh.select("request_id", "day"), "seen", batch_id, "day")
         return fresh, advance(earlier, fresh)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from turnstile.functions.time import whole_minutes
 from turnstile.operators.visits import daily_attendance_from_parts
-from turnstile.streaming.engine import DEFAULT_DELAY, Progress, StateStore, TableStream
+from turnstile.streaming.engine import DEFAULT_DELAY, Progress, StateStore, TableStream, tasks_for
 
 # Requests allowed per client and route: 50 in a clock hour, 200 in a calendar day.
 DEFAULT_LIMITS = {"hour": 50, "day": 200}
@@ -42,11 +42,21 @@ def window_end(start: F.Column, size: F.Column) -> F.Column:
     return F.when(size == "hour", start + F.expr("INTERVAL 1 HOUR")).otherwise(start + F.expr("INTERVAL 1 DAY"))
 
 
-def request_counts(commands: DataFrame) -> DataFrame:
-    """Requests per client, route and window (hour and day) of the given distinct commands."""
-    w = commands.select("client", "route", F.explode(window_starts(F.col("ts"))).alias("w"))
-    return (w.groupBy("client", "route", F.col("w.start").alias("window_start"), F.col("w.size").alias("window_size"))
-             .agg(F.count(F.lit(1)).alias("requests")))
+def count_requests(commands: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Requests per client, route and window (hour and day): those of the distinct ``commands`` added to ``earlier`` counts.
+
+    Requests are counted by the minute first, so a client that sends most of them is not counted in one task.
+    """
+    tasks = tasks_for(commands, earlier)
+    ts = F.col("ts")
+    minute = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0))
+    minutes = (commands.select("client", "route", minute.alias("minute")).repartition(tasks, "client", "route", "minute")
+               .groupBy("client", "route", "minute").agg(F.count(F.lit(1)).alias("requests")))
+    counts = (minutes.select("client", "route", "requests", F.explode(window_starts(F.col("minute"))).alias("w"))
+              .select("client", "route", F.col("w.start").alias("window_start"), F.col("w.size").alias("window_size"), "requests"))
+    window = ["client", "route", "window_start", "window_size"]
+    return (earlier.unionByName(counts).repartition(tasks, *window)
+            .groupBy(*window).agg(F.sum("requests").cast("long").alias("requests")))
 
 
 def breaches(windows: DataFrame, limits: dict[str, int]) -> DataFrame:
@@ -69,9 +79,7 @@ class RateLimitStream(TableStream):
     def apply(self, batch: DataFrame, batch_id: int, store: StateStore, final: bool) -> None:
         fresh, progress = self.take_new(batch.select("request_id", "ts", "received_at", "client", "route"),
                                         batch_id, store)
-        windows = (store.read("windows", batch_id - 1, WINDOWS).unionByName(request_counts(fresh.where(~F.col("late"))))
-                   .groupBy("client", "route", "window_start", "window_size")
-                   .agg(F.sum("requests").cast("long").alias("requests")))
+        windows = count_requests(fresh.where(~F.col("late")), store.read("windows", batch_id - 1, WINDOWS))
         closed = window_end(F.col("window_start"), F.col("window_size")) <= self.cutoff(progress, final)
         windows = store.write(windows.withColumn("_closed", F.coalesce(closed, F.lit(False))), "counted", batch_id)
         store.write_output(breaches(windows.where("_closed"), self.limits), "breaches", batch_id)
