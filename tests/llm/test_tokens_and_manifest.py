@@ -147,3 +147,13 @@ def test_manifest_equals_a_tree_built_row_by_row(spark, monkeypatch, fanout, buc
     assert Counter((r["id"], r["lang"], r["leaf"], r["subroot"], r["root"], r["copy"], "".join(s["left"] + s["right"] for s in r["proof"])) for r in got) == expected
     assert all(r["folded"] == root != r["wrong"] for r in got)
     assert merkle_manifest(table.limit(0), row_digest(F.col("id")), "lang", "id").count() == 0
+
+
+def test_other_columns_travel_with_the_proofs(spark, monkeypatch):
+    monkeypatch.setattr(manifest, "BUCKET_LEAVES", 4)
+    nodes = spark.range(10).select(F.lit("en").alias("part"), F.col("id").alias("place"), F.sha2(F.col("id").cast("string"), 256).alias("digest"),
+                                   F.lit(4).alias("levels"), (F.col("id") * 7).alias("kept"))
+    proven, roots = manifest._prove(nodes, 2)
+    rows = proven.withColumn("root", fold_proof(F.col("digest"), F.col("proof"))).collect()
+    assert sorted((r["place"], r["kept"]) for r in rows) == [(i, 7 * i) for i in range(10)]
+    assert {r["root"] for r in rows} == {r["digest"] for r in roots.collect()}

@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from turnstile.functions.ordering import rank_in_order
 from turnstile.session import cut_lineage
 
 BUCKET_LEAVES = 4096
-PROOF = "array<struct<left: string, right: string>>"
+PROOF = T.ArrayType(T.StructType([T.StructField("left", T.StringType()), T.StructField("right", T.StringType())]))
 
 
 def row_digest(*columns: Column) -> Column:
@@ -77,13 +78,17 @@ def _band(fanout: int) -> int:
 
 
 def _prove(nodes: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
-    """Proofs (part, place, proof) of ``nodes`` (part, place, digest, levels), and the root (part, digest) of each part.
+    """``nodes`` (part, place, digest, levels and any other columns) with their proofs, and the root (part, digest) of each part.
 
-    ``levels`` are those above a node up to the root of its part.
+    ``levels`` are those above a node up to the root of its part. The other columns travel with
+    their node, so that proofs, which are much larger, need not be joined to them.
     """
     band = _band(fanout)
     part_type = nodes.schema["part"].dataType.simpleString()
-    buckets = nodes.withColumn("bucket", F.floor(F.col("place") / F.lit(fanout ** band)).cast("long")).groupBy("part", "bucket")
+    bucket = F.floor(F.col("place") / F.lit(fanout ** band)).cast("long").alias("bucket")
+    buckets = nodes.select("*", bucket).groupBy("part", "bucket")
+    digests_only = nodes.select("part", "place", "digest", "levels", bucket).groupBy("part", "bucket")
+    proven = T.StructType([*nodes.schema.fields, T.StructField("bucket", T.LongType()), T.StructField("proof", PROOF)])
 
     def ordered(table: pa.Table) -> tuple[pa.Table, list[str], int]:
         table = table.sort_by("place")
@@ -91,7 +96,7 @@ def _prove(nodes: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
 
     def proofs(table: pa.Table) -> pa.Table:
         table, digests, levels = ordered(table)
-        return table.select(["part", "place", "bucket"]).append_column("proof", bucket_proofs(digests, fanout, levels))
+        return table.append_column("proof", bucket_proofs(digests, fanout, levels))
 
     def tops(table: pa.Table) -> pa.Table:
         table, digests, levels = ordered(table)
@@ -100,13 +105,13 @@ def _prove(nodes: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
         return pa.table({"part": first.column("part"), "place": first.column("bucket"), "digest": pa.array(top),
                          "levels": pa.array([first.column("levels")[0].as_py() - levels], pa.int32())})
 
-    own = buckets.applyInArrow(proofs, f"part {part_type}, place long, bucket long, proof {PROOF}")
-    above = cut_lineage(buckets.applyInArrow(tops, f"part {part_type}, place long, digest string, levels int"))
+    own = buckets.applyInArrow(proofs, proven)
+    above = cut_lineage(digests_only.applyInArrow(tops, f"part {part_type}, place long, digest string, levels int"))
     if not (above.agg(F.max("levels")).first()[0] or 0):
         return own.drop("bucket"), above.select("part", "digest")
     upper, roots = _prove(above, fanout)
     upper = upper.select("part", F.col("place").alias("bucket"), F.col("proof").alias("upper"))
-    return own.join(upper, ["part", "bucket"]).select("part", "place", F.concat("proof", "upper").alias("proof")), roots
+    return own.join(upper, ["part", "bucket"]).select(*nodes.columns, F.concat("proof", "upper").alias("proof")), roots
 
 
 def _with_levels(nodes: DataFrame, fanout: int) -> DataFrame:
@@ -141,7 +146,7 @@ def merkle_manifest(rows: DataFrame, leaf: Column, part: str, order: str, fanout
     ranged = leaves.repartitionByRange("part", "key", "digest").withColumn("range", F.spark_partition_id().cast("long"))
     placed = rank_in_order(cut_lineage(ranged), ["part"], [F.col("key"), F.col("digest")], F.col("range"), "place")
     placed = cut_lineage(placed.withColumn("place", F.col("place") - F.lit(1)))
-    proofs, subroots = _prove(_with_levels(placed.select("part", "place", "digest"), fanout), fanout)
+    proofs, subroots = _prove(_with_levels(placed, fanout), fanout)
 
     top = cut_lineage(rank_in_order(subroots.withColumn("value", F.col("part")), [], [F.col("value")], F.lit(0), "place")
                       .select(F.struct(F.lit(0).alias("value")).alias("part"), (F.col("place") - F.lit(1)).alias("place"), "digest", "value"))
@@ -149,7 +154,7 @@ def merkle_manifest(rows: DataFrame, leaf: Column, part: str, order: str, fanout
     tops = (top.select("place", F.col("value").alias("part"), F.col("digest").alias("subroot"))
             .join(top_proofs.select("place", F.col("proof").alias("top")), "place").drop("place")
             .crossJoin(F.broadcast(root.select(F.col("digest").alias("root")))))
-    return (placed.join(proofs, ["part", "place"]).join(tops, "part")
+    return (proofs.join(tops, "part")
             .select(F.col("part.value").alias(part), F.col("key").alias(order), F.col("digest").alias("leaf"), "subroot", "root",
                     *[F.col("kept")[name].alias(name) for name in keep], F.concat("proof", "top").alias("proof")))
 
