@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from turnstile.llm import packing, repeated_spans
@@ -156,6 +160,23 @@ def test_packing_keeps_every_token_and_capacity(docs, rows):
     assert best_fit_decreasing(lengths, 100)[0].max() + 1 == fewest_bins(lengths, 100) == 2
 
 
+def test_texts_get_the_ids_of_the_whole_text_and_words_are_encoded_once():
+    tokenizer_json = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    # Made up for the test: case, accents in one and two code points, marks, numbers, other scripts, special tokens in texts.
+    odd = ["The the THE, the,", "Été ÉTÉ e\u0301te\u0301 straße STRASSE ÿ Ÿ ×÷", "it's IT'S o'clock'", "a.b,c (x) <|endoftext|> <|ENDOFTEXT|>",
+           "12 3.5\t\r\n  x\u00a0y", "漢字かな Привет, İstanbul ſ K", None, "", " \n", "z" * 300 + "!", prose(500)]
+    words = []
+    encode, parts = packing.word_encoder(tokenizer_json)
+    for known_bytes in (1 << 20, 0):
+        ids = packing.TextEncoder(lambda w: words.append(w) or encode(w), parts, known_bytes)
+        for texts in (odd[:6], odd[6:], odd):
+            got = [np.frombuffer(i, "<u4").tolist() for i in ids(pa.array(texts, pa.string())).to_pylist()]
+            assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        if known_bytes:
+            assert len(words) == len(set(words)) and {"the", "été"} <= set(words) and not {"The", "the,"} & set(words)
+
+
 def test_sequences_of_different_rounds_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_PARTITION", 40)
     draw = random.Random(3)

@@ -11,64 +11,111 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
-from functools import lru_cache
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.session import cut_lineage
 
 PIECES_PER_PARTITION = 50_000
-CACHED_WORDS = 1 << 19
-LONGEST_CACHED = 64
+PART_BYTES = 1 << 23
+KNOWN_BYTES = 1 << 25
+NOTHING = pa.scalar(b"", pa.large_binary())
 # Letters whose lower case is one letter of the same alphabet, then punctuation without apostrophes.
-MARKED_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+MARKED_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<mark>[!-&(-/:-@\[-`{-~]*)$"
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 
 
-@lru_cache(2)
-def _encoder(tokenizer_json: str, end_id: int):
-    """A function, kept with its words for as long as the Python worker lives, from text to the little-endian 32-bit ids of its tokens and ``end_id``.
-
-    Tokens never cross white space, so each word is encoded on its own and remembered. Where
-    the tokenizer ignores case and parts letters from punctuation, as it is asked here once,
-    "The" and "the," share what is known of "the".
-    """
+def word_encoder(tokenizer_json: str) -> tuple[Callable[[str], bytes], bool]:
+    """A function from a word to the little-endian 32-bit ids of its tokens, and whether the
+    tokenizer ignores case and parts letters from punctuation, as it is asked here once."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    model = tokenizer.model
 
     def fresh(word: str) -> bytes:
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def bare(word: str) -> bytes:
-        return np.array([t.id for t in model.tokenize(word)], "<u4").tobytes()
+        return array("I", [t.id for t in model.tokenize(word.translate(spelling))]).tobytes()
 
-    model = tokenizer.model
-    parts = fresh("ÀBcé,.") == fresh("àbcé") + fresh(",.")
-    plain = fresh("abcdefghij") == bare("abcdefghij")  # the steps before the model leave such words alone
+    # The steps before the model only spell such words in the model's letters, if the two ways agree.
+    before = tokenizer.pre_tokenizer
+    spelling = {ord(c): before.pre_tokenize_str(c)[0][0] for c in LETTERS if not c.isascii()} if before else {}
+    plain = re.compile(f"[{LETTERS}]+").fullmatch if fresh(LETTERS) == bare(LETTERS) else lambda word: None
+
+    def encode(word: str) -> bytes:
+        return bare(word) if plain(word) else fresh(word)
 
-    @lru_cache(CACHED_WORDS)
-    def stem(word: str) -> bytes:
-        return bare(word) if plain and word.isascii() and word.isalpha() else fresh(word)
+    return encode, fresh("ÀBcé,.") == fresh("àbcé") + fresh(",.")
 
-    @lru_cache(CACHED_WORDS // 2)
-    def known(word: str) -> bytes:
-        if parts and (m := MARKED_WORD.fullmatch(word)):
-            return stem(m[1].lower()) + (stem(m[2]) if m[2] else b"")
-        return fresh(word)
 
+class TextEncoder:
+    """Encodes texts word by word, as tokens never cross white space.
+
+    Each distinct word of the texts given together is looked up once, and what was encoded
+    is remembered in up to ``known_bytes``. With ``parts``, "The" and "the," share what is
+    known of "the".
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], parts: bool, known_bytes: int = KNOWN_BYTES):
+        self.encode, self.parts, self.known_bytes = encode, parts, known_bytes
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def _ids(self, words: pa.Array) -> pa.Array:
+        words = words.dictionary_encode()
+        new = words.dictionary.filter(pc.is_null(pc.index_in(words.dictionary, self.words)))
+        if self.words.nbytes + self.ids.nbytes > self.known_bytes:
+            self.words, self.ids, new = self.words[:0], self.ids[:0], words.dictionary
+        found = pa.array([self.encode(w) for w in new.to_numpy(zero_copy_only=False)], pa.large_binary())
+        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, found])
+        return self.ids.take(pc.index_in(words.dictionary, self.words)).take(words.indices)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as bytes; NULL counts as empty."""
+        lists = pc.split_pattern(pc.replace_substring(texts.cast(pa.string()).fill_null(""), "\n", " "), " ")
+        words = lists.flatten().dictionary_encode()
+        if self.parts:
+            marked = pc.extract_regex(words.dictionary, MARKED_WORD)
+            stems = pc.coalesce(pc.utf8_lower(pc.struct_field(marked, "stem")), words.dictionary)
+            marks = pc.coalesce(pc.struct_field(marked, "mark"), "")
+            ids = pc.binary_join_element_wise(self._ids(stems), self._ids(marks), NOTHING)
+        else:
+            ids = self._ids(words.dictionary)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids.take(words.indices)), NOTHING)
+
+
+def pieces_of(tokenizer_json: str, capacity: int, end_id: int, part_bytes: int = PART_BYTES):
+    """The pieces of documents, tokenised in runs of whole texts of about ``part_bytes``."""
     end = np.array([end_id], "<u4").tobytes()
 
-    def encode(text: str | None) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
-        return b"".join([known(w) if len(w) <= LONGEST_CACHED else fresh(w) for w in words]) + end
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = TextEncoder(*word_encoder(tokenizer_json))  # for this task only: the Python worker outlives it
+        for batch in batches:
+            filled = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(filled // part_bytes)) + 1).tolist(), batch.num_rows]
+            rows = []
+            for low, high in zip(cuts, cuts[1:]):
+                for row, found in enumerate(encode(batch["text"][low:high]), low):
+                    ids = found.as_py() + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at:at + 4 * capacity]
+                        rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            row, piece, *others = np.array(rows, np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, others)],
+                names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return encode
+    return cut
 
 
 def tokenize_into_pieces(docs: DataFrame, capacity: int, tokenizer_file: str, end_id: int = 0) -> DataFrame:
@@ -80,20 +127,8 @@ def tokenize_into_pieces(docs: DataFrame, capacity: int, tokenizer_file: str, en
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         content = file.read()
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoder(content, end_id)
-        for batch in batches:
-            rows = []
-            for doc, text in zip(batch.doc_id, batch.text):
-                ids = encode(text)
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-
     schema = PIECES.format(id=docs.schema["doc_id"].dataType.simpleString())
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    return docs.select("doc_id", "text").mapInArrow(pieces_of(content, capacity, end_id), schema)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
