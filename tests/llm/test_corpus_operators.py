@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -177,6 +179,22 @@ def test_texts_get_the_ids_of_the_whole_text_and_words_are_encoded_once():
             assert len(words) == len(set(words)) and {"the", "été"} <= set(words) and not {"The", "the,"} & set(words)
 
 
+def test_tokenising_leaves_nothing_in_the_worker():
+    tokenizer_json = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
+    draw = random.Random(5)
+    cut = packing.pieces_of(tokenizer_json, 2048, 0)
+    held = []
+    tracemalloc.start()
+    for _ in range(3):
+        texts = [" ".join("".join(draw.choices("abcdefghij", k=9)) for _ in range(1000)) for _ in range(20)]
+        assert sum(b.num_rows for b in cut(iter([pa.RecordBatch.from_pydict({"doc_id": list(range(20)), "text": texts})]))) >= 20
+        del texts
+        gc.collect()
+        held.append(tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes())
+    tracemalloc.stop()
+    assert held[2] - held[1] < 200_000  # the 20000 new words alone would take more
+
+
 def test_sequences_of_different_rounds_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_PARTITION", 40)
     draw = random.Random(3)

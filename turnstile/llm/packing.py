@@ -114,6 +114,7 @@ def pieces_of(tokenizer_json: str, capacity: int, end_id: int, part_bytes: int =
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, others)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        pa.default_memory_pool().release_unused()
 
     return cut
 
